@@ -8,7 +8,7 @@ Anything it cannot use gets a status instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,22 +64,26 @@ def _valid_int(raw: Column) -> tuple[Column, Column]:
 
 
 def decode_security(payload: Column) -> Column:
-    """Decode a payload text column into a struct.
+    """Decode a payload text column into a struct (single-expression form).
 
     Fields of the result: ``status`` (one of :data:`DECODE_STATUSES`), ``id``,
     ``cusip``, ``isin``, ``security_type``, ``value`` (int) and ``currency``.
     Fields are null when absent or JSON null; all are null when the payload is
     blank or not exactly one JSON object; ``value`` is null unless it is a whole
-    number within int range.
+    number within int range. Over whole tables prefer :func:`decode_columns`,
+    which parses each payload once.
     """
     parsed = F.from_json(payload, _RAW_SCHEMA, JSON_OPTIONS)
-    trimmed = F.regexp_replace(payload, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    blank = _blank(payload)
-    malformed = (
-        parsed.isNull()
-        | parsed[_CORRUPT].isNotNull()
-        | ~(trimmed.startswith("{") & trimmed.endswith("}"))
-    )
+    return _decoded_struct(parsed, _blank(payload), _object_shaped(payload))
+
+
+def _object_shaped(text: Column) -> Column:
+    # After JSON white space, the text starts with '{' and ends with '}'.
+    return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & F.regexp_like(text, F.lit(r"\}[ \t\r\n]*$"))
+
+
+def _decoded_struct(parsed: Column, blank: Column, shaped: Column) -> Column:
+    malformed = parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~shaped
     value_ok, value = _valid_int(parsed["value"])
     bad_value = parsed["value"].isNotNull() & ~value_ok
     status = (
@@ -106,6 +110,29 @@ def decode_security(payload: Column) -> Column:
     )
 
 
+DECODED_FIELDS = ("status", "id", "cusip", "isin", "security_type", "value", "currency")
+
+
+def decode_columns(df: DataFrame, payload: str, prefix: str = "") -> DataFrame:
+    """Add the decoded status and record fields of text column ``payload``.
+
+    The parser runs once per row: it is projected on its own, and the optimizer
+    does not merge a projection that would repeat an expensive expression into
+    the one that reads many fields of its result.
+    """
+    src = F.col(payload)
+    staged = df.withColumns({
+        "_dec_json": F.from_json(src, _RAW_SCHEMA, JSON_OPTIONS),
+        "_dec_blank": _blank(src),
+        "_dec_shaped": _object_shaped(src),
+    })
+    rec = _decoded_struct(F.col("_dec_json"), F.col("_dec_blank"), F.col("_dec_shaped"))
+    out = staged.withColumn("_dec", rec)
+    return out.withColumns({f"{prefix}{f}": F.col(f"_dec.{f}") for f in DECODED_FIELDS}).drop(
+        "_dec", "_dec_json", "_dec_blank", "_dec_shaped"
+    )
+
+
 def payload_fields(payload: Column) -> Column:
     """Top-level field names of a payload that is one JSON object, each once."""
     as_map = F.from_json(payload, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamdex.functions.payload import decode_security, encode_security
+from streamdex.functions.payload import decode_columns, encode_security
 from streamdex.functions.uri import document_uri
 from streamdex.operators.sequence import rank_within
 
@@ -84,18 +84,9 @@ def index_snapshot(index_documents: DataFrame) -> DataFrame:
     """
     cols = ("version", "seq_no", "source")
     latest = index_documents.groupBy(*DOC_KEY).agg(F.max_by(F.struct(*cols), F.col("version")).alias("_w"))
-    rec = decode_security(F.col("_w.source"))
-    return latest.select(
-        *DOC_KEY,
-        F.col("_w.version").alias("version"),
-        F.col("_w.seq_no").alias("seq_no"),
-        rec["id"].alias("id"),
-        rec["cusip"].alias("cusip"),
-        rec["isin"].alias("isin"),
-        rec["security_type"].alias("security_type"),
-        rec["value"].alias("value"),
-        rec["currency"].alias("currency"),
-        F.col("_w.source").alias("source"),
+    flat = latest.select(*DOC_KEY, "_w.version", "_w.seq_no", "_w.source")
+    return decode_columns(flat, "source").select(
+        *DOC_KEY, "version", "seq_no", "id", "cusip", "isin", "security_type", "value", "currency", "source"
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamdex.functions.payload import decode_security, utf8_text
+from streamdex.functions.payload import decode_columns, utf8_text
 
 MESSAGE_KEY = ("topic", "partition", "offset")
 
@@ -49,19 +49,5 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     ``timestamp`` and adds ``source`` (the payload text), ``status`` and the six
     record fields (``security_type`` for ``securityType``).
     """
-    with_text = messages.withColumn("source", utf8_text(F.col("value")))
-    rec = decode_security(F.col("source"))
-    return with_text.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "source",
-        rec["status"].alias("status"),
-        rec["id"].alias("id"),
-        rec["cusip"].alias("cusip"),
-        rec["isin"].alias("isin"),
-        rec["security_type"].alias("security_type"),
-        rec["value"].alias("value"),
-        rec["currency"].alias("currency"),
-    )
+    with_text = messages.select("topic", "partition", "offset", "timestamp", utf8_text(F.col("value")).alias("source"))
+    return decode_columns(with_text, "source")

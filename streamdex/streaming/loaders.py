@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from streamdex.functions.payload import decode_security
+from streamdex.functions.payload import decode_columns
 from streamdex.operators.messages import MESSAGE_KEY, decode_envelope, decode_payloads, distinct_messages
 from streamdex.operators.routing import assign_route
 from streamdex.streaming.batches import read_batches, write_batch
@@ -127,11 +127,8 @@ def landing_lines(files: DataFrame, root: str) -> DataFrame:
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Lines decoded as payloads: file_name, line_number, status and the record fields."""
-    rec = decode_security(F.col("line"))
-    return lines.select(
-        "file_name", "line_number", rec["status"].alias("status"), rec["id"].alias("id"),
-        rec["cusip"].alias("cusip"), rec["isin"].alias("isin"), rec["security_type"].alias("security_type"),
-        rec["value"].alias("value"), rec["currency"].alias("currency"), "line",
+    return decode_columns(lines, "line").select(
+        "file_name", "line_number", "status", "id", "cusip", "isin", "security_type", "value", "currency", "line"
     )
 
 
