@@ -113,12 +113,14 @@ def _decoded_struct(parsed: Column, blank: Column, shaped: Column) -> Column:
 DECODED_FIELDS = ("status", "id", "cusip", "isin", "security_type", "value", "currency")
 
 
-def decode_columns(df: DataFrame, payload: str, prefix: str = "") -> DataFrame:
+def decode_columns(df: DataFrame, payload: str) -> DataFrame:
     """Add the decoded status and record fields of text column ``payload``.
 
-    The parser runs once per row: it is projected on its own, and the optimizer
-    does not merge a projection that would repeat an expensive expression into
-    the one that reads many fields of its result.
+    The JSON parser runs once per row. It is projected on its own, and the
+    decoded fields leave through a generator (``inline`` of a one-element
+    array): the optimizer pushes filters on generated columns no further down,
+    so a later filter such as routing on ``security_type`` is evaluated on the
+    decoded column instead of being rewritten into copies of the parser call.
     """
     src = F.col(payload)
     staged = df.withColumns({
@@ -127,10 +129,7 @@ def decode_columns(df: DataFrame, payload: str, prefix: str = "") -> DataFrame:
         "_dec_shaped": _object_shaped(src),
     })
     rec = _decoded_struct(F.col("_dec_json"), F.col("_dec_blank"), F.col("_dec_shaped"))
-    out = staged.withColumn("_dec", rec)
-    return out.withColumns({f"{prefix}{f}": F.col(f"_dec.{f}") for f in DECODED_FIELDS}).drop(
-        "_dec", "_dec_json", "_dec_blank", "_dec_shaped"
-    )
+    return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(rec)))
 
 
 def payload_fields(payload: Column) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from streamdex.operators import search as S
+from streamdex.operators.partitioning import spread_for_cpu
 from streamdex.operators.postings import text_postings, write_sorted
 from streamdex.plans.workspace import fresh_path
 from streamdex.sources.tables import read_table
@@ -22,7 +23,8 @@ PART_SPEC = S.SearchSpec(
 
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    """The corpus (doc_id, text), spread over the cores when its files are few."""
+    return spread_for_cpu(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
 
 
 def documents_postings_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
