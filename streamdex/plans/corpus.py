@@ -62,3 +62,79 @@ def part_fuzzy_search_job(spark: SparkSession, folder: str, text: str = "widgit"
     parts = read_table(spark, folder, "part")
     spec = S.SearchSpec(("p_partkey",), (), PART_SPEC.fields, PART_SPEC.text_fields, keep=("p_name",))
     return S.search(parts, S.Fuzzy("p_name", text, max_edits), spec, with_score=False)
+
+
+# Reference results in SQL (DuckDB) over the same tables.
+_CORPUS_TERMS = r"""
+WITH t AS (
+  SELECT doc_id, regexp_extract_all(lower(text), '[\p{L}\p{N}]+') AS terms FROM documents WHERE text IS NOT NULL
+)"""
+
+DOCUMENTS_POSTINGS_SQL = _CORPUS_TERMS + """
+SELECT term, doc_id, count(*)::BIGINT AS tf, CAST(any_value(len(terms)) AS INTEGER) AS dl
+FROM (SELECT doc_id, terms, unnest(terms) AS term FROM t) GROUP BY term, doc_id
+"""
+
+_BM25 = """
+, p AS (
+  SELECT term, doc_id, count(*)::DOUBLE AS tf, any_value(len(terms))::DOUBLE AS dl
+  FROM (SELECT doc_id, terms, unnest(terms) AS term FROM t) GROUP BY term, doc_id
+), corpus AS (SELECT count(*)::DOUBLE AS big_n, avg(len(terms)) AS avgdl FROM t WHERE len(terms) > 0),
+df AS (SELECT term, count(*)::DOUBLE AS n FROM p GROUP BY term),
+w AS (
+  SELECT p.doc_id, p.term,
+         ln(1 + (big_n - n + 0.5e0) / (n + 0.5e0)) * tf * (1.2e0 + 1) / (tf + 1.2e0 * (1 - 0.75e0 + 0.75e0 * dl / avgdl)) AS s
+  FROM p JOIN df USING (term) CROSS JOIN corpus
+)"""
+
+DOCUMENTS_BM25_SEARCH_SQL = _CORPUS_TERMS + _BM25 + """
+SELECT doc_id, sum(s) AS score FROM w WHERE term IN ('in', 'the', 'of') GROUP BY doc_id
+"""
+
+DOCUMENTS_PHRASE_SEARCH_SQL = _CORPUS_TERMS + _BM25 + """
+SELECT w.doc_id, sum(s) AS score FROM w JOIN t USING (doc_id)
+WHERE term IN ('in', 'the') AND contains(' ' || array_to_string(t.terms, ' ') || ' ', ' in the ')
+GROUP BY w.doc_id
+"""
+
+DOCUMENTS_COMMON_TERMS_SEARCH_SQL = _CORPUS_TERMS + _BM25 + """
+, q AS (SELECT unnest(['the', 'of', 'en', 'xylo']) AS term),
+qs AS (
+  SELECT q.term, coalesce(df.n, 0) AS n, coalesce(df.n, 0) / big_n > 0.1 AS common
+  FROM q LEFT JOIN df USING (term) CROSS JOIN corpus
+), held AS (
+  SELECT w.doc_id, w.term, w.s, qs.common FROM w JOIN qs USING (term)
+)
+SELECT doc_id, sum(s) AS score FROM held GROUP BY doc_id
+HAVING bool_or(NOT common)
+    OR ((SELECT bool_and(common) FROM qs) AND count(*) = (SELECT count(*) FROM qs))
+"""
+
+PART_FUZZY_SEARCH_SQL = r"""
+SELECT p_partkey, p_name FROM part
+WHERE p_name IS NOT NULL
+  AND len(list_filter(regexp_extract_all(lower(p_name), '[\p{L}\p{N}]+'), lambda x: levenshtein(x, 'widgit') <= 1)) > 0
+"""
+
+PART_MULTI_FIELD_SEARCH_SQL = r"""
+WITH f AS (
+  SELECT p_partkey, 'p_name' AS field, regexp_extract_all(lower(p_name), '[\p{L}\p{N}]+') AS terms FROM part WHERE p_name IS NOT NULL
+  UNION ALL
+  SELECT p_partkey, 'p_brand', regexp_extract_all(lower(p_brand), '[\p{L}\p{N}]+') FROM part WHERE p_brand IS NOT NULL
+  UNION ALL
+  SELECT p_partkey, 'p_type', regexp_extract_all(lower(p_type), '[\p{L}\p{N}]+') FROM part WHERE p_type IS NOT NULL
+), st AS (
+  SELECT field, count(*) FILTER (WHERE len(terms) > 0)::DOUBLE AS big_n,
+         avg(len(terms)) FILTER (WHERE len(terms) > 0) AS avgdl FROM f GROUP BY field
+), p AS (
+  SELECT field, p_partkey, term, count(*)::DOUBLE AS tf, any_value(len(terms))::DOUBLE AS dl
+  FROM (SELECT field, p_partkey, terms, unnest(terms) AS term FROM f) GROUP BY 1, 2, 3
+), df AS (SELECT field, term, count(*)::DOUBLE AS n FROM p GROUP BY 1, 2),
+w AS (
+  SELECT p.field, p.p_partkey,
+         sum(ln(1 + (big_n - n + 0.5e0) / (n + 0.5e0)) * tf * 2.2e0 / (tf + 1.2e0 * (0.25e0 + 0.75e0 * dl / avgdl))) AS s
+  FROM p JOIN df USING (field, term) JOIN st USING (field)
+  WHERE term IN ('red', 'widget') GROUP BY 1, 2
+)
+SELECT p_partkey, max(s) AS score FROM w GROUP BY p_partkey
+"""

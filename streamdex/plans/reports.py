@@ -75,3 +75,51 @@ def reject_rate_per_hour_table(spark: SparkSession, folder: str) -> DataFrame:
     return out.groupBy(w.alias("w"), "outcome").agg(F.count(F.lit(1)).alias("messages")).select(
         F.col("w.start").alias("window_start"), "outcome", "messages"
     )
+
+
+# Reference results in SQL (DuckDB) over the same tables.
+DELIVERY_REPORT_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", count(*) AS copies, min("timestamp") AS tmin, max("timestamp") AS tmax
+  FROM security_messages GROUP BY 1, 2, 3
+)
+SELECT topic, "partition", count(*)::BIGINT AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       (max("offset") - min("offset") + 1 - count(*))::BIGINT AS missing_offsets,
+       (sum(copies) - count(*))::BIGINT AS repeated_rows, min(tmin) AS first_ts, max(tmax) AS last_ts
+FROM m GROUP BY 1, 2
+"""
+
+LATE_MESSAGE_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM security_messages),
+p AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM m
+)
+SELECT topic, "partition", "offset", "timestamp", (epoch_us(prior_max) - epoch_us("timestamp"))::BIGINT AS lag_us
+FROM p WHERE "timestamp" < prior_max - INTERVAL 10 MINUTE
+"""
+
+SEARCH_REQUEST_STATS_SQL = """
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(index_name, '_all') AS target, kind,
+       count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE query IS NULL OR regexp_matches(query, '^\\s*$'))::BIGINT AS blank_queries,
+       count(*) FILTER (WHERE sort_field IS NOT NULL)::BIGINT AS sorted,
+       count(*) FILTER (WHERE from_row > 0)::BIGINT AS paged,
+       count(*) FILTER (WHERE len(source_fields) = 0)::BIGINT AS ids_only
+FROM search_requests GROUP BY 1, 2, 3
+"""
+
+TOP_SEARCH_QUERIES_SQL = """
+WITH q AS (
+  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         lower(regexp_replace(query, '^\\s+|\\s+$', '', 'g')) AS query
+  FROM search_requests WHERE query IS NOT NULL
+), c AS (
+  SELECT day, query, count(*)::BIGINT AS requests FROM q WHERE query <> '' GROUP BY 1, 2
+), r AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY requests DESC, query ASC) AS INTEGER) AS rank,
+         query, requests FROM c
+)
+SELECT * FROM r WHERE rank <= 10
+"""

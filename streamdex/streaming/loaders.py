@@ -174,3 +174,30 @@ class LandingLoader:
     def table(self, spark: SparkSession, name: str) -> DataFrame | None:
         rows = read_batches(spark, f"{self.out}/{name}")
         return None if rows is None else rows.drop("batch_id").dropDuplicates(["file_name", "line_number"])
+
+
+class ConsolePrinter:
+    """``foreachBatch`` function printing each micro-batch's payloads, untruncated,
+    and keeping the printed rows (with their source position) per batch id."""
+
+    def __init__(self, out: str | None = None, rows: int = 20):
+        self.out = out
+        self.rows = rows
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        frame = decode_envelope(batch).select(
+            F.col("value").alias("input-data"), "topic", "partition", "offset"
+        ).persist()
+        try:
+            print(f"batch {batch_id}")
+            frame.select("input-data").show(self.rows, truncate=False)
+            if self.out:
+                write_batch(frame, self.out, batch_id)
+        finally:
+            frame.unpersist()
+
+    def printed(self, spark: SparkSession) -> DataFrame:
+        rows = read_batches(spark, self.out)
+        if rows is None:
+            return spark.createDataFrame([], "`input-data` string")
+        return rows.dropDuplicates(list(MESSAGE_KEY)).select("input-data")
