@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 def get_documents(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """One row per found (request, document), or one not-found row per request.
 
+    A not-found row carries the requested id in ``doc_id`` and nulls for the
+    index, version and source.
+
     A request targets its ``index_name``, or every index when that is null, and
     matches ``doc_id`` exactly (case-sensitive, untrimmed). The join is on the id;
     adaptive execution splits a skewed id (a popular security) across tasks.
@@ -21,7 +24,7 @@ def get_documents(requests: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.select(
         "request_id",
         F.when(found, d["index_name"]).alias("index_name"),
-        F.when(found, d["doc_id"]).alias("doc_id"),
+        F.coalesce(d["doc_id"], r["_q"]).alias("doc_id"),
         found.alias("found"),
         F.when(found, d["version"]).alias("version"),
         F.when(found, d["source"]).alias("source"),

@@ -201,3 +201,27 @@ class ConsolePrinter:
         if rows is None:
             return spark.createDataFrame([], "`input-data` string")
         return rows.dropDuplicates(list(MESSAGE_KEY)).select("input-data")
+
+
+def publish_records(records: DataFrame, sink: Mapping[str, str] | str, topic: str = "securitydata",
+                    key: str | None = None) -> None:
+    """Publish security records as compact JSON messages, by default with a null key.
+
+    ``records`` has the record fields (id, cusip, isin, securityType, value,
+    currency). With Kafka options the rows go to the topic (set ``kafka.acks=all``
+    in the options for acknowledged writes); with a folder they are appended as
+    Parquet rows with the same key, value and topic columns.
+    """
+    from streamdex.functions.payload import encode_security
+
+    value = encode_security(F.col("id"), F.col("cusip"), F.col("isin"), F.col("securityType"), F.col("value"),
+                            F.col("currency"))
+    out = records.select(
+        (F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("key"),
+        value.alias("value"),
+        F.lit(topic).alias("topic"),
+    )
+    if isinstance(sink, Mapping):
+        out.write.format("kafka").options(**sink).save()
+    else:
+        out.write.mode("append").parquet(sink)

@@ -82,3 +82,20 @@ def test_running_max_before_matches_brute_force(spark):
     for k, pos, v in sorted(rows, key=lambda r: r[1]):
         assert got[pos] == best.get(k)
         best[k] = max(best.get(k, v), v)
+
+
+def test_merge_laws_and_get_documents(spark, sf001):
+    from streamdex.operators.documents import change_summary
+    from streamdex.plans import indexes
+
+    merged = indexes.merged(spark, sf001)
+    for r in change_summary(merged).collect():
+        assert r.documents == r.prior_documents + r.created
+        assert r.prior_documents == r.updated + r.unchanged
+    snap = indexes.snapshot(spark, sf001)
+    assert merged.where("NOT changed").join(snap, ["index_name", "doc_id", "version", "source"], "left_anti").count() == 0
+    got = indexes.get_documents_by_id_job(spark, sf001)
+    missing = got.where("NOT found").collect()
+    assert all(r.index_name is None and r.version is None and r.source is None for r in missing)
+    requests = spark.read.parquet(sf001 + "/search_requests.parquet").where("kind = 'get'")
+    assert got.select("request_id").distinct().count() == requests.count()
