@@ -131,3 +131,11 @@ def page(hits: DataFrame, start: int, size: int) -> DataFrame:
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.where(F.col("rank") > start).select(F.col("rank").cast("int").alias("rank"), "index_name",
                                                         "doc_id", "score")
+
+
+def batch_search_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request of the search request log answered against the current indexes."""
+    from streamdex.operators.batch_search import search_requests
+    from streamdex.sources.tables import read_table
+
+    return search_requests(read_table(spark, folder, "search_requests"), snapshot(spark, folder))
