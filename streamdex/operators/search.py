@@ -495,9 +495,13 @@ def search(docs: DataFrame, clause: Clause, spec: SearchSpec, *, with_score: boo
         wanted = (wanted - {"*"}) | text_fields
     wanted = {f for f in wanted if f in text_fields}
     work = docs
-    for f in sorted(wanted):
-        work = work.withColumn(f"_t_{f}", analyze(ctx.column(f)))
-        work = work.withColumn(f"_dl_{f}", F.coalesce(F.size(F.col(f"_t_{f}")), F.lit(0)))
+    if wanted:
+        # Terms are produced by a generator so that hit filters, which the
+        # optimizer would otherwise push below the projection, read them
+        # instead of re-analysing the text once per query term.
+        terms = F.struct(*[analyze(ctx.column(f)).alias(f"_t_{f}") for f in sorted(wanted)])
+        work = work.select("*", F.inline(F.array(terms)))
+        work = work.withColumns({f"_dl_{f}": F.coalesce(F.size(F.col(f"_t_{f}")), F.lit(0)) for f in sorted(wanted)})
     needs = {f: t for f, t in clause.stat_terms(text_fields).items() if f in wanted}
     if needs and with_score:
         stats, names = _statistics(work, spec, needs)
