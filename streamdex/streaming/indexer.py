@@ -9,13 +9,20 @@ Per micro-batch (``foreachBatch``):
    carries its original timestamp, so only the log days the batch touches are
    read (partition pruning);
 4. log the new messages and write the rejects with their reason;
-5. merge the new accepted messages into the previous document snapshot and
-   write the snapshot of this batch (and, optionally, refresh the postings of the
-   documents that changed);
-6. write an audit row.
+5. write the batch's document delta: per (index_name, doc_id) the number of new
+   accepted messages and the winning one with its write order;
+6. optionally, write the postings of the documents whose content the batch
+   changed, with a tombstone per changed document;
+7. every ``compact_every`` batches, write a compacted snapshot;
+8. write an audit row.
+
+The document table is merge-on-read: the current documents are the last
+snapshot plus the later deltas, aggregated by key (versions add up, the
+greatest write order wins). Both are associative, so per-batch work is
+proportional to the batch, not to the table, and compaction bounds the reads.
 
 Every output goes to ``.../batch_id=N`` and is computed only from batches
-``< N``, so a batch replayed after a failure rewrites identical files: no
+``<= N``, so a batch replayed after a failure rewrites identical files: no
 document is added twice and no version is raised. Results do not depend on how
 messages fall into batches or on file order.
 """
@@ -33,18 +40,15 @@ from streamdex.operators.documents import DEFAULT_ORDER, DOC_KEY
 from streamdex.operators.messages import MESSAGE_KEY, decode_payloads, distinct_messages
 from streamdex.operators.monitoring import utc_day
 from streamdex.operators.postings import analyze_fields, term_postings
-from streamdex.operators.routing import with_outcome
-from streamdex.streaming.batches import latest_batch, read_batches, write_batch
+from streamdex.operators.routing import routes_from_table, with_outcome
+from streamdex.streaming.batches import completed_batches, read_batches, write_batch
 
 FIELDS = ("cusip", "isin", "security_type", "value", "currency")
-DOC_COLUMNS = ("index_name", "doc_id", "version", "id", *FIELDS, "source")
-_ORDER = ("_o_timestamp", "_o_partition", "_o_offset")
+ORDER = ("_o_timestamp", "_o_partition", "_o_offset")
+POSTING_COLUMNS = ("index_name", "field", "term", "doc_id", "tf", "dl")
 
-DOC_SCHEMA = T.StructType(
+WINNER = T.StructType(
     [
-        T.StructField("index_name", T.StringType()),
-        T.StructField("doc_id", T.StringType()),
-        T.StructField("version", T.LongType()),
         T.StructField("id", T.StringType()),
         T.StructField("cusip", T.StringType()),
         T.StructField("isin", T.StringType()),
@@ -57,6 +61,29 @@ DOC_SCHEMA = T.StructType(
         T.StructField("_o_offset", T.LongType()),
     ]
 )
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("index_name", T.StringType()),
+        T.StructField("doc_id", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("w", WINNER),
+    ]
+)
+POSTINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("index_name", T.StringType()),
+        T.StructField("doc_id", T.StringType()),
+        T.StructField("field", T.StringType()),
+        T.StructField("term", T.StringType()),
+        T.StructField("tf", T.LongType()),
+        T.StructField("dl", T.IntegerType()),
+        T.StructField("_rank", T.StructType([T.StructField(c, WINNER[c].dataType) for c in ORDER])),
+    ]
+)
+
+
+def _order_of(w: str = "w"):
+    return F.struct(*[F.col(f"{w}.{c}") for c in ORDER])
 
 
 @dataclass
@@ -67,6 +94,7 @@ class IndexerConfig:
     initial_docs: DataFrame | None = None
     keep_postings: bool = False
     print_rows: int = 20
+    compact_every: int = 10
     after_documents_written: Callable[[int], None] | None = None
 
 
@@ -78,54 +106,86 @@ class Indexer:
         self.cfg = config
         root = config.root.rstrip("/")
         self.log_root = f"{root}/log"
-        self.docs_root = f"{root}/documents"
+        self.delta_root = f"{root}/documents/deltas"
+        self.snapshot_root = f"{root}/documents/snapshots"
+        self.postings_delta_root = f"{root}/postings/deltas"
+        self.postings_snapshot_root = f"{root}/postings/snapshots"
         self.rejects_root = f"{root}/rejects"
         self.audit_root = f"{root}/audit"
-        self.postings_root = f"{root}/postings"
         self.initial_docs_path = f"{root}/initial/documents"
         self.initial_postings_path = f"{root}/initial/postings"
         self.routes = config.routes
         if isinstance(self.routes, DataFrame):
-            from streamdex.operators.routing import routes_from_table
-
             inline = routes_from_table(self.routes)
             self.routes = inline if inline is not None else self.routes
         if config.initial_docs is not None:
             self._write_initial(config.initial_docs)
 
-    # state ---------------------------------------------------------------
+    # initial state -------------------------------------------------------
     def _write_initial(self, docs: DataFrame) -> None:
-        init = docs.select(
-            *DOC_KEY,
-            F.col("version").cast("long").alias("version"),
-            F.col("id"), *[F.col(c) for c in FIELDS], "source",
+        w = F.struct(
+            F.col("id"), *[F.col(c) for c in FIELDS], F.col("source"),
             F.lit(None).cast("timestamp").alias("_o_timestamp"),
             F.lit(None).cast("int").alias("_o_partition"),
             F.lit(None).cast("long").alias("_o_offset"),
         )
+        init = docs.select(*DOC_KEY, F.col("version").cast("long").alias("n"), w.alias("w"))
         init.write.mode("overwrite").parquet(self.initial_docs_path)
         if self.cfg.keep_postings:
             saved = self.spark.read.parquet(self.initial_docs_path)
-            term_postings(analyze_fields(saved)).select(
-                "index_name", "field", "term", "doc_id", "tf", "dl"
-            ).write.mode("overwrite").parquet(self.initial_postings_path)
-
-    def _previous_docs(self, batch_id: int) -> DataFrame:
-        prev = latest_batch(self.spark, self.docs_root, before=batch_id)
-        if prev is not None:
-            return self.spark.read.parquet(f"{self.docs_root}/batch_id={prev}")
-        if self.cfg.initial_docs is not None:
-            return self.spark.read.parquet(self.initial_docs_path)
-        return self.spark.createDataFrame([], DOC_SCHEMA)
+            self._postings_of(saved).write.mode("overwrite").parquet(self.initial_postings_path)
+
+    def _postings_of(self, state: DataFrame) -> DataFrame:
+        """Postings of documents in state layout, plus one tombstone row per document."""
+        flat = state.select(*DOC_KEY, "w.id", *[f"w.{c}" for c in FIELDS], _order_of().alias("_rank"))
+        post = term_postings(analyze_fields(flat)).join(flat.select(*DOC_KEY, "_rank"), list(DOC_KEY))
+        tomb = flat.select(*DOC_KEY, F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("term"),
+                           F.lit(None).cast("long").alias("tf"), F.lit(None).cast("int").alias("dl"), "_rank")
+        return post.select(*DOC_KEY, "field", "term", "tf", F.col("dl").cast("int"), "_rank").unionByName(tomb)
 
-    def _previous_postings(self, batch_id: int) -> DataFrame | None:
-        prev = latest_batch(self.spark, self.postings_root, before=batch_id)
-        if prev is not None:
-            return self.spark.read.parquet(f"{self.postings_root}/batch_id={prev}")
+    # state reads ---------------------------------------------------------
+    def _base(self, root: str, initial: str, schema, upto: int) -> tuple[DataFrame, int]:
+        """The latest snapshot with id <= ``upto`` (or the initial state)."""
+        snaps = [b for b in completed_batches(self.spark, root) if b <= upto]
+        if snaps:
+            return self.spark.read.schema(schema).parquet(f"{root}/batch_id={snaps[-1]}"), snaps[-1]
         if self.cfg.initial_docs is not None:
-            return self.spark.read.parquet(self.initial_postings_path)
-        return None
+            return self.spark.read.schema(schema).parquet(initial), -1
+        return self.spark.createDataFrame([], schema), -1
+
+    def _deltas(self, root: str, schema, after: int, upto: int) -> DataFrame | None:
+        ids = [b for b in completed_batches(self.spark, root) if after < b <= upto]
+        if not ids:
+            return None
+        return self.spark.read.schema(schema).parquet(*[f"{root}/batch_id={b}" for b in ids])
+
+    def state_as_of(self, upto: int, compacting: bool = False) -> DataFrame:
+        """Documents after batch ``upto`` in state layout (key, n, w).
 
+        When compacting at ``upto`` the base is a snapshot taken before it, so a
+        replayed compaction never reads the folder it is about to replace.
+        """
+        base, snap = self._base(self.snapshot_root, self.initial_docs_path, STATE_SCHEMA,
+                                upto - 1 if compacting else upto)
+        deltas = self._deltas(self.delta_root, STATE_SCHEMA, snap, upto)
+        if deltas is None:
+            return base
+        rows = base.unionByName(deltas)
+        return rows.groupBy(*DOC_KEY).agg(F.sum("n").alias("n"), F.max_by("w", _order_of()).alias("w"))
+
+    def postings_as_of(self, upto: int, compacting: bool = False) -> DataFrame:
+        """Postings after batch ``upto``: per document, those of its latest version."""
+        base, snap = self._base(self.postings_snapshot_root, self.initial_postings_path, POSTINGS_SCHEMA,
+                                upto - 1 if compacting else upto)
+        deltas = self._deltas(self.postings_delta_root, POSTINGS_SCHEMA, snap, upto)
+        rows = base if deltas is None else base.unionByName(deltas)
+        if deltas is None:
+            return rows
+        latest = rows.where(F.col("term").isNull()).groupBy(*DOC_KEY).agg(F.max("_rank").alias("_latest"))
+        keep = rows.join(latest, list(DOC_KEY)).where(F.col("_rank").eqNullSafe(F.col("_latest")))
+        return keep.drop("_latest")
+
+    # batch ---------------------------------------------------------------
     def _new_messages(self, outcomes: DataFrame, batch_id: int) -> DataFrame:
         """Messages of this batch that no earlier batch logged."""
         prior = read_batches(self.spark, self.log_root, before=batch_id)
@@ -137,7 +197,6 @@ class Indexer:
         seen = prior.where(F.col("day").isin(*days)).select(*MESSAGE_KEY)
         return outcomes.join(seen, list(MESSAGE_KEY), "left_anti")
 
-    # batch ---------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -164,7 +223,7 @@ class Indexer:
                     *MESSAGE_KEY, "source", F.col("outcome").alias("reason")
                 )
                 write_batch(rejects, self.rejects_root, batch_id)
-                self._write_documents(new.where(F.col("outcome") == "indexed"), batch_id)
+                self._write_delta(new.where(F.col("outcome") == "indexed"), batch_id)
             finally:
                 new.unpersist()
             if self.cfg.after_documents_written:
@@ -173,73 +232,52 @@ class Indexer:
                 F.count(F.lit(1)).alias("messages"), F.count_if(F.col("outcome") == "indexed").alias("accepted")
             ).first()
             audit = self.spark.createDataFrame(
-                [(batch_id, batch.count(), counts["messages"], counts["accepted"], num_partitions)],
-                "batch_id long, rows long, messages long, accepted long, num_partitions int",
+                [(batch.count(), counts["messages"], counts["accepted"], num_partitions)],
+                "rows long, messages long, accepted long, num_partitions int",
             )
-            audit.drop("batch_id").write.mode("overwrite").parquet(f"{self.audit_root}/batch_id={batch_id}")
+            write_batch(audit, self.audit_root, batch_id)
         finally:
             outcomes.unpersist()
 
-    def _write_documents(self, accepted: DataFrame, batch_id: int) -> None:
-        order = [F.col(c) for c in self.cfg.order]
+    def _write_delta(self, accepted: DataFrame, batch_id: int) -> None:
         winner = F.struct(
             F.col("id"), *[F.col(c) for c in FIELDS], F.col("source"),
             F.col("timestamp").alias("_o_timestamp"), F.col("partition").alias("_o_partition"),
             F.col("offset").alias("_o_offset"),
         )
-        agg = accepted.groupBy(*DOC_KEY).agg(
-            F.count(F.lit(1)).alias("_n"), F.max_by(winner, F.struct(*order)).alias("_w")
-        )
-        prev = self._previous_docs(batch_id)
-        o = prev.alias("o")
-        n = agg.alias("n")
-        joined = o.join(n, [o[k] == n[k] for k in DOC_KEY], "full_outer")
-        key = [F.coalesce(F.col(f"o.{k}"), F.col(f"n.{k}")).alias(k) for k in DOC_KEY]
-        old_order = F.struct(*[F.col(f"o.{c}") for c in _ORDER])
-        new_order = F.struct(*[F.col(f"n._w.{c}") for c in _ORDER])
-        has_new = F.col("n._n").isNotNull()
-        take_new = has_new & (F.col("o._o_offset").isNull() | (new_order > old_order))
-
-        def pick(c: str):
-            return F.when(take_new, F.col(f"n._w.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-
-        docs = joined.select(
-            *key,
-            (F.coalesce(F.col("o.version"), F.lit(0)) + F.coalesce(F.col("n._n"), F.lit(0))).cast("long").alias("version"),
-            *[pick(c) for c in ("id", *FIELDS, "source", *_ORDER)],
-            take_new.alias("_changed"),
-        )
-        docs = docs.persist()
-        try:
-            write_batch(docs.drop("_changed"), self.docs_root, batch_id)
+        order = F.struct(*[F.col(c) for c in self.cfg.order])
+        delta = accepted.groupBy(*DOC_KEY).agg(F.count(F.lit(1)).alias("n"), F.max_by(winner, order).alias("w"))
+        write_batch(delta, self.delta_root, batch_id)
+        if self.cfg.keep_postings:
+            self._write_postings_delta(batch_id)
+        if self.cfg.compact_every and batch_id > 0 and batch_id % self.cfg.compact_every == 0:
+            write_batch(self.state_as_of(batch_id, compacting=True), self.snapshot_root, batch_id)
             if self.cfg.keep_postings:
-                changed = docs.where("_changed").select(*DOC_KEY, "id", *FIELDS)
-                fresh = term_postings(analyze_fields(changed)).select(
-                    "index_name", "field", "term", "doc_id", "tf", "dl"
-                )
-                prev_post = self._previous_postings(batch_id)
-                if prev_post is not None:
-                    kept = prev_post.join(changed.select(*DOC_KEY), list(DOC_KEY), "left_anti")
-                    fresh = kept.unionByName(fresh)
-                write_batch(fresh, self.postings_root, batch_id)
-        finally:
-            docs.unpersist()
+                write_batch(self.postings_as_of(batch_id, compacting=True), self.postings_snapshot_root, batch_id)
+
+    def _write_postings_delta(self, batch_id: int) -> None:
+        """Postings of the documents whose winning message this batch changed."""
+        delta = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.delta_root}/batch_id={batch_id}")
+        prior = self.state_as_of(batch_id - 1).join(delta.select(*DOC_KEY), list(DOC_KEY), "left_semi")
+        beats = delta.alias("d").join(prior.alias("p"), list(DOC_KEY), "left").where(
+            F.col("p.w").isNull() | (_order_of("d.w") > _order_of("p.w"))
+        ).select(*DOC_KEY, F.col("d.n").alias("n"), F.col("d.w").alias("w"))
+        write_batch(self._postings_of(beats), self.postings_delta_root, batch_id)
 
     # results -------------------------------------------------------------
+    def _last(self) -> int:
+        ids = completed_batches(self.spark, self.delta_root)
+        return ids[-1] if ids else -1
+
     def documents(self) -> DataFrame:
         """The document table after the last completed batch."""
-        last = latest_batch(self.spark, self.docs_root)
-        if last is None:
-            docs = self._previous_docs(0)
-        else:
-            docs = self.spark.read.parquet(f"{self.docs_root}/batch_id={last}")
-        return docs.select(*DOC_KEY, "version", *FIELDS, "source")
+        state = self.state_as_of(self._last())
+        return state.select(*DOC_KEY, F.col("n").cast("long").alias("version"),
+                            *[F.col(f"w.{c}").alias(c) for c in FIELDS], F.col("w.source").alias("source"))
 
     def postings(self) -> DataFrame:
         """Postings of the document table after the last completed batch."""
-        last = latest_batch(self.spark, self.postings_root)
-        path = self.initial_postings_path if last is None else f"{self.postings_root}/batch_id={last}"
-        return self.spark.read.parquet(path).select("index_name", "field", "term", "doc_id", "tf", "dl")
+        return self.postings_as_of(self._last()).where(F.col("term").isNotNull()).select(*POSTING_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """Rejected messages with their reason, each message once."""
