@@ -18,7 +18,7 @@ def get_documents(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """
     r = requests.select("request_id", F.col("index_name").alias("_target"), F.col("query").alias("_q"))
     d = docs.select("index_name", "doc_id", "version", "source")
-    cond = (r["_q"] == d["doc_id"]) & (r["_target"].isNull() | (r["_target"] == d["index_name"]))
+    cond = (r["_q"] == d["doc_id"]) & (r["_q"] != "") & (r["_target"].isNull() | (r["_target"] == d["index_name"]))
     joined = r.join(d, cond, "left")
     found = d["doc_id"].isNotNull()
     return joined.select(
