@@ -53,3 +53,18 @@ def get_documents_by_id_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents for every get request of the request log."""
     requests = read_table(spark, folder, "search_requests").where("kind = 'get'")
     return get_documents(requests, snapshot(spark, folder))
+
+
+# Reference results in SQL (DuckDB) over the same tables.
+GET_DOCUMENTS_BY_ID_SQL = """
+WITH snap AS (
+  SELECT index_name, doc_id, max(version) AS version, arg_max(source, version) AS source
+  FROM index_documents GROUP BY index_name, doc_id
+), req AS (
+  SELECT request_id, index_name AS target, query FROM search_requests WHERE kind = 'get'
+)
+SELECT r.request_id, s.index_name, coalesce(s.doc_id, r.query) AS doc_id, s.doc_id IS NOT NULL AS found,
+       s.version, s.source
+FROM req r LEFT JOIN snap s
+  ON s.doc_id = r.query AND r.query <> '' AND (r.target IS NULL OR r.target = s.index_name)
+"""

@@ -23,7 +23,13 @@ CASES = [
 ]
 
 
+def _key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
 def _norm(v):
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
     if isinstance(v, float):
         return round(v, 6)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -46,9 +52,9 @@ def test_job_matches_sql(spark, duck, job, sql, key):
     folder, con = duck
     got_df = job(spark, folder)
     cols = got_df.columns
-    got = sorted(tuple(_norm(r[c]) for c in cols) for r in got_df.collect())
+    got = sorted((tuple(_norm(r[c]) for c in cols) for r in got_df.collect()), key=_key)
     res = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM ({sql})")
-    want = sorted(tuple(_norm(v) for v in r) for r in res.fetchall())
+    want = sorted((tuple(_norm(v) for v in r) for r in res.fetchall()), key=_key)
     assert len(got) == len(want)
     for g, w in zip(got, want):
         for a, b in zip(g, w):
