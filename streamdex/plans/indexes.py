@@ -30,7 +30,9 @@ def term_postings_job(spark: SparkSession, folder: str, path: str | None = None)
     """Postings of the current documents per index and field, written as a table."""
     post = term_postings(analyze_fields(snapshot(spark, folder)))
     post = post.select("index_name", "field", "term", "doc_id", "tf", "dl")
-    return write_table(post.orderBy("index_name", "field", "term"), path or fresh_path(spark, "postings"))
+    # Each file is sorted by term, so Parquet row-group statistics let a term
+    # lookup skip the row groups that cannot hold it.
+    return write_table(post.sortWithinPartitions("index_name", "field", "term"), path or fresh_path(spark, "postings"))
 
 
 def merged(spark: SparkSession, folder: str) -> DataFrame:
