@@ -64,7 +64,7 @@ def part_fuzzy_search_job(spark: SparkSession, folder: str, text: str = "widgit"
     return S.search(parts, S.Fuzzy("p_name", text, max_edits), spec, with_score=False)
 
 
-# Reference results in SQL (DuckDB) over the same tables.
+# Expected results stated in SQL (DuckDB) over the same tables, for tests.
 _CORPUS_TERMS = r"""
 WITH t AS (
   SELECT doc_id, regexp_extract_all(lower(text), '[\p{L}\p{N}]+') AS terms FROM documents WHERE text IS NOT NULL

@@ -57,7 +57,7 @@ def get_documents_by_id_job(spark: SparkSession, folder: str) -> DataFrame:
     return get_documents(requests, snapshot(spark, folder))
 
 
-# Reference results in SQL (DuckDB) over the same tables.
+# Expected results stated in SQL (DuckDB) over the same tables, for tests.
 GET_DOCUMENTS_BY_ID_SQL = """
 WITH snap AS (
   SELECT index_name, doc_id, max(version) AS version, arg_max(source, version) AS source

@@ -102,7 +102,7 @@ def decoded_ok(spark: SparkSession, folder: str) -> DataFrame:
     return decoded(spark, folder).where(F.col("status") == "ok")
 
 
-# Reference results in SQL (DuckDB) over the same tables.
+# Expected results stated in SQL (DuckDB) over the same tables, for tests.
 DECODE_ENVELOPE_SQL = """
 SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset", "timestamp"
 FROM security_messages

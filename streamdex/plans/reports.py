@@ -77,7 +77,7 @@ def reject_rate_per_hour_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference results in SQL (DuckDB) over the same tables.
+# Expected results stated in SQL (DuckDB) over the same tables, for tests.
 DELIVERY_REPORT_SQL = """
 WITH m AS (
   SELECT topic, "partition", "offset", count(*) AS copies, min("timestamp") AS tmin, max("timestamp") AS tmax

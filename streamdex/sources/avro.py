@@ -24,4 +24,4 @@ def read_avro(spark: SparkSession, path: str, schema=SECURITY_SCHEMA) -> DataFra
 
 
 def write_avro(df: DataFrame, path: str) -> None:
-    df.write.format(AVRO_FORMAT).mode("overwrite").save(path)
+    df.write.format(AVRO_FORMAT).mode("errorifexists").save(path)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +16,18 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one batch's rows to its own folder, replacing an earlier attempt."""
-    writer = df.write.mode("overwrite")
+    """Write one batch's rows into a new attempt folder of its batch id.
+
+    A replayed batch writes another attempt beside the first; nothing is
+    deleted. Attempts of one batch hold the same rows, because a batch's
+    outputs are computed only from its own input and from earlier batches, and
+    readers take the newest attempt that completed.
+    """
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_path(root, batch_id))
+    writer.parquet(f"{batch_path(root, batch_id)}/attempt={attempt}")
 
 
 def _jvm_fs(spark: SparkSession, root: str):
@@ -28,17 +37,36 @@ def _jvm_fs(spark: SparkSession, root: str):
     return path.getFileSystem(conf), path, jvm
 
 
-def completed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids under ``root`` whose folder holds a _SUCCESS marker."""
+def _chosen_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """batch id -> path of its newest completed attempt."""
     fs, path, jvm = _jvm_fs(spark, root)
     if not fs.exists(path):
-        return []
-    out = []
+        return {}
+    out: dict[int, str] = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+        if not name.startswith("batch_id="):
+            continue
+        done = [
+            a.getPath()
+            for a in fs.listStatus(status.getPath())
+            if a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        ]
+        if done:
+            best = max(done, key=lambda p: p.getName())
+            out[int(name.split("=", 1)[1])] = str(best)
+    return out
+
+
+def completed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids under ``root`` with at least one completed attempt."""
+    return sorted(_chosen_attempts(spark, root))
+
+
+def batch_dir(spark: SparkSession, root: str, batch_id: int) -> str:
+    """Folder of the newest completed attempt of ``batch_id``."""
+    return _chosen_attempts(spark, root)[int(batch_id)]
 
 
 def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
@@ -47,16 +75,18 @@ def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> i
 
 
 def read_batches(spark: SparkSession, root: str, before: int | None = None, schema=None) -> DataFrame | None:
-    """All completed batch folders (optionally only ids below ``before``) as one table
+    """All completed batches (optionally only ids below ``before``) as one table
     with a ``batch_id`` column; None when there are none."""
-    ids = [b for b in completed_batches(spark, root) if before is None or b < before]
+    chosen = _chosen_attempts(spark, root)
+    ids = sorted(b for b in chosen if before is None or b < before)
     if not ids:
         return None
     reader = spark.read.option("basePath", root)
     if schema is not None:
         reader = reader.schema(schema)
-    paths = [batch_path(root, b) for b in ids]
-    df = reader.parquet(*paths)
+    df = reader.parquet(*[chosen[b] for b in ids])
+    if "attempt" in df.columns:
+        df = df.drop("attempt")
     if "batch_id" not in df.columns:
         df = df.withColumn("batch_id", F.lit(None).cast("int"))
     return df

@@ -41,7 +41,7 @@ from streamdex.operators.messages import MESSAGE_KEY, decode_payloads, distinct_
 from streamdex.operators.monitoring import utc_day
 from streamdex.operators.postings import analyze_fields, term_postings
 from streamdex.operators.routing import routes_from_table, with_outcome
-from streamdex.streaming.batches import completed_batches, read_batches, write_batch
+from streamdex.streaming.batches import batch_dir, completed_batches, read_batches, write_batch
 
 FIELDS = ("cusip", "isin", "security_type", "value", "currency")
 ORDER = ("_o_timestamp", "_o_partition", "_o_offset")
@@ -130,10 +130,10 @@ class Indexer:
             F.lit(None).cast("long").alias("_o_offset"),
         )
         init = docs.select(*DOC_KEY, F.col("version").cast("long").alias("n"), w.alias("w"))
-        init.write.mode("overwrite").parquet(self.initial_docs_path)
+        write_batch(init, self.initial_docs_path, 0)
         if self.cfg.keep_postings:
-            saved = self.spark.read.parquet(self.initial_docs_path)
-            self._postings_of(saved).write.mode("overwrite").parquet(self.initial_postings_path)
+            saved = self.spark.read.parquet(batch_dir(self.spark, self.initial_docs_path, 0))
+            write_batch(self._postings_of(saved), self.initial_postings_path, 0)
 
     def _postings_of(self, state: DataFrame) -> DataFrame:
         """Postings of documents in state layout, plus one tombstone row per document."""
@@ -148,16 +148,16 @@ class Indexer:
         """The latest snapshot with id <= ``upto`` (or the initial state)."""
         snaps = [b for b in completed_batches(self.spark, root) if b <= upto]
         if snaps:
-            return self.spark.read.schema(schema).parquet(f"{root}/batch_id={snaps[-1]}"), snaps[-1]
+            return self.spark.read.schema(schema).parquet(batch_dir(self.spark, root, snaps[-1])), snaps[-1]
         if self.cfg.initial_docs is not None:
-            return self.spark.read.schema(schema).parquet(initial), -1
+            return self.spark.read.schema(schema).parquet(batch_dir(self.spark, initial, 0)), -1
         return self.spark.createDataFrame([], schema), -1
 
     def _deltas(self, root: str, schema, after: int, upto: int) -> DataFrame | None:
         ids = [b for b in completed_batches(self.spark, root) if after < b <= upto]
         if not ids:
             return None
-        return self.spark.read.schema(schema).parquet(*[f"{root}/batch_id={b}" for b in ids])
+        return self.spark.read.schema(schema).parquet(*[batch_dir(self.spark, root, b) for b in ids])
 
     def state_as_of(self, upto: int, compacting: bool = False) -> DataFrame:
         """Documents after batch ``upto`` in state layout (key, n, w).
@@ -257,7 +257,7 @@ class Indexer:
 
     def _write_postings_delta(self, batch_id: int) -> None:
         """Postings of the documents whose winning message this batch changed."""
-        delta = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.delta_root}/batch_id={batch_id}")
+        delta = self.spark.read.schema(STATE_SCHEMA).parquet(batch_dir(self.spark, self.delta_root, batch_id))
         prior = self.state_as_of(batch_id - 1).join(delta.select(*DOC_KEY), list(DOC_KEY), "left_semi")
         beats = delta.alias("d").join(prior.alias("p"), list(DOC_KEY), "left").where(
             F.col("p.w").isNull() | (_order_of("d.w") > _order_of("p.w"))

@@ -23,7 +23,7 @@ def record_start_files(spark: SparkSession, source: str, checkpoint: str, starti
     first_run = not path_exists(spark, f"{checkpoint.rstrip('/')}/offsets")
     files = list_files(spark, source) if (first_run and starting == "latest") else []
     names = [f.rsplit("/", 1)[-1] for f in files]
-    spark.createDataFrame([(n,) for n in names], "file string").write.mode("overwrite").parquet(record)
+    spark.createDataFrame([(n,) for n in names], "file string").write.mode("errorifexists").parquet(record)
     return names
 
 

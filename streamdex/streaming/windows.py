@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamdex.operators.messages import MESSAGE_KEY, decode_payloads, distinct_messages
 from streamdex.operators.monitoring import utc_day
 from streamdex.operators.routing import with_outcome
-from streamdex.streaming.batches import latest_batch, read_batches, write_batch
+from streamdex.streaming.batches import batch_dir, latest_batch, read_batches, write_batch
 
 
 class WatermarkedWindowCounts:
@@ -38,9 +38,9 @@ class WatermarkedWindowCounts:
         spark = batch.sparkSession
         prev = latest_batch(spark, f"{self.root}/state", before=batch_id)
         if prev is not None:
-            meta = spark.read.parquet(f"{self.root}/meta/batch_id={prev}").first()
+            meta = spark.read.parquet(batch_dir(spark, f"{self.root}/meta", prev)).first()
             prev_max = meta["max_ts"]
-            open_windows = spark.read.parquet(f"{self.root}/state/batch_id={prev}")
+            open_windows = spark.read.parquet(batch_dir(spark, f"{self.root}/state", prev))
         else:
             prev_max = None
             open_windows = None
@@ -70,9 +70,7 @@ class WatermarkedWindowCounts:
                     still_open = delta
                 write_batch(final, f"{self.root}/out", batch_id)
                 write_batch(still_open, f"{self.root}/state", batch_id)
-                spark.createDataFrame([(new_max,)], "max_ts timestamp").write.mode("overwrite").parquet(
-                    f"{self.root}/meta/batch_id={batch_id}"
-                )
+                write_batch(spark.createDataFrame([(new_max,)], "max_ts timestamp"), f"{self.root}/meta", batch_id)
             finally:
                 delta.unpersist()
         finally:
@@ -120,7 +118,7 @@ class OutcomesPerHour:
             delta = new.groupBy("window_start", "outcome").agg(F.count(F.lit(1)).alias("messages"))
             prev = latest_batch(spark, f"{self.root}/counts", before=batch_id)
             if prev is not None:
-                old = spark.read.parquet(f"{self.root}/counts/batch_id={prev}")
+                old = spark.read.parquet(batch_dir(spark, f"{self.root}/counts", prev))
                 delta = old.unionByName(delta).groupBy("window_start", "outcome").agg(
                     F.sum("messages").alias("messages")
                 )
@@ -133,6 +131,6 @@ class OutcomesPerHour:
         last = latest_batch(spark, f"{self.root}/counts")
         if last is None:
             return spark.createDataFrame([], "window_start timestamp, outcome string, messages long")
-        return spark.read.parquet(f"{self.root}/counts/batch_id={last}").select(
+        return spark.read.parquet(batch_dir(spark, f"{self.root}/counts", last)).select(
             "window_start", "outcome", F.col("messages").cast("long")
         )

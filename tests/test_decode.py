@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from streamdex.functions.payload import decode_security
 from streamdex.operators.messages import decode_payloads, distinct_messages
-from tests.reference_decoder import decode
+from tests.plain_decoder import decode
 
 # Payloads made up for the test, covering each decode rule.
 CASES = [
@@ -46,7 +46,7 @@ def test_decode_cases(spark):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
-def test_decode_matches_reference_on_tables(spark, request, folder):
+def test_decode_matches_plain_decoder_on_tables(spark, request, folder):
     path = request.getfixturevalue(folder) + "/security_messages.parquet"
     got = {
         (r["partition"], r["offset"]): r

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from streamdex.functions.payload import decode_security, encode_security, payload_fields
 from streamdex.functions.text import analyze, query_terms, whole_number
 from streamdex.functions.uri import document_uri
-from tests.reference_decoder import Bad, parse
+from tests.plain_decoder import Bad, parse
 
 # Document ids made up for the test, with characters that need encoding.
 IDS = ["SD1", "a b", "x/y", "p+q", "é", "t~n", "star*", "100%", "ü/ 𝟘", "A-Z_a.z"]
@@ -38,7 +38,7 @@ def test_analyze_and_query_terms(spark):
     assert whole_number(" 42 ") == 42 and whole_number("4.5") is None and whole_number("x") is None
 
 
-def test_payload_fields_match_reference_parser(spark, odd):
+def test_payload_fields_match_plain_parser(spark, odd):
     msgs = spark.read.parquet(odd + "/security_messages.parquet").dropDuplicates(["topic", "partition", "offset"])
     text = msgs.select(F.make_valid_utf8(F.col("value").cast("string")).alias("s"))
     rows = text.select("s", payload_fields(F.col("s")).alias("k")).collect()

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from streamdex.plans import indexes, ingest, reports
-from tests.reference_decoder import decode
+from tests.plain_decoder import decode
 
 
 @pytest.fixture(scope="module")
