@@ -34,6 +34,17 @@ def documents_postings_job(spark: SparkSession, folder: str, path: str | None =
     return spark.read.parquet(out)
 
 
+def documents_indexed_bm25_search_job(spark: SparkSession, folder: str, text: str = "in the of",
+                                      path: str | None = None) -> DataFrame:
+    """Build the saved corpus index, then rank documents for a query from it,
+    reading only the postings of the query terms."""
+    from streamdex.operators.corpus_index import bm25_search, build_corpus_index
+
+    out = path or fresh_path(spark, "corpus-index")
+    build_corpus_index(corpus(spark, folder), out)
+    return bm25_search(spark, out, text)
+
+
 def documents_bm25_search_job(spark: SparkSession, folder: str, text: str = "in the of") -> DataFrame:
     """Corpus documents ranked for a free-text query by BM25 over the whole corpus."""
     return S.search(corpus(spark, folder), S.Match("text", text, "or"), CORPUS_SPEC)

@@ -62,3 +62,23 @@ def test_job_matches_sql(spark, duck, job, sql, key):
                 assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
             else:
                 assert a == b, (g, w)
+
+
+def test_indexed_search_equals_scan_search(spark, sf001, tmp_path):
+    from streamdex.operators.corpus_index import bm25_search, build_corpus_index
+    from streamdex.plans.corpus import corpus
+
+    build_corpus_index(corpus(spark, sf001), str(tmp_path / "idx"))
+    for text in ("in the of", "En XYLO", "zzzz-not-a-term"):
+        got = {r.doc_id: r.score for r in bm25_search(spark, str(tmp_path / "idx"), text).collect()}
+        want = {r.doc_id: r.score for r in corpus_bm25(spark, sf001, text).collect()}
+        assert got.keys() == want.keys()
+        assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
+    plan = bm25_search(spark, str(tmp_path / "idx"), "in the")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(term), In(term" in plan or "In(term" in plan
+
+
+def corpus_bm25(spark, folder, text):
+    from streamdex.plans.corpus import documents_bm25_search_job
+
+    return documents_bm25_search_job(spark, folder, text=text)
