@@ -15,7 +15,7 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
     """Write one batch's rows into a new attempt folder of its batch id.
 
     A replayed batch writes another attempt beside the first; nothing is
@@ -24,10 +24,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str
     readers take the newest attempt that completed.
     """
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{batch_path(root, batch_id)}/attempt={attempt}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{batch_path(root, batch_id)}/attempt={attempt}")
+    writer.parquet(path)
+    return path
 
 
 def _jvm_fs(spark: SparkSession, root: str):
@@ -64,6 +66,14 @@ def completed_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(_chosen_attempts(spark, root))
 
 
+def list_children(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly under ``folder`` (empty when it is missing)."""
+    fs, path, _ = _jvm_fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(path)]
+
+
 def batch_dir(spark: SparkSession, root: str, batch_id: int) -> str:
     """Folder of the newest completed attempt of ``batch_id``."""
     return _chosen_attempts(spark, root)[int(batch_id)]

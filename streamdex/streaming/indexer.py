@@ -4,10 +4,9 @@ Per micro-batch (``foreachBatch``):
 
 1. print the batch id, its partition count and its first rows;
 2. decode and route the batch's distinct messages;
-3. drop messages already logged by an earlier batch: the message log is
-   partitioned by the UTC day of the message timestamp, and a repeated delivery
-   carries its original timestamp, so only the log days the batch touches are
-   read (partition pruning);
+3. drop messages already logged by an earlier batch
+   (:mod:`streamdex.streaming.message_log`: only the log folders of the days the
+   batch touches are read);
 4. log the new messages and write the rejects with their reason;
 5. write the batch's document delta: per (index_name, doc_id) the number of new
    accepted messages and the winning one with its write order;
@@ -42,6 +41,7 @@ from streamdex.operators.monitoring import utc_day
 from streamdex.operators.postings import analyze_fields, term_postings
 from streamdex.operators.routing import routes_from_table, with_outcome
 from streamdex.streaming.batches import batch_dir, completed_batches, read_batches, write_batch
+from streamdex.streaming.message_log import MessageLog
 
 FIELDS = ("cusip", "isin", "security_type", "value", "currency")
 ORDER = ("_o_timestamp", "_o_partition", "_o_offset")
@@ -114,6 +114,7 @@ class Indexer:
         self.audit_root = f"{root}/audit"
         self.initial_docs_path = f"{root}/initial/documents"
         self.initial_postings_path = f"{root}/initial/postings"
+        self.log = MessageLog(spark, self.log_root)
         self.routes = config.routes
         if isinstance(self.routes, DataFrame):
             inline = routes_from_table(self.routes)
@@ -186,17 +187,6 @@ class Indexer:
         return keep.drop("_latest")
 
     # batch ---------------------------------------------------------------
-    def _new_messages(self, outcomes: DataFrame, batch_id: int) -> DataFrame:
-        """Messages of this batch that no earlier batch logged."""
-        prior = read_batches(self.spark, self.log_root, before=batch_id)
-        if prior is None:
-            return outcomes
-        days = [r["day"] for r in outcomes.select("day").distinct().collect()]
-        if not days:
-            return outcomes
-        seen = prior.where(F.col("day").isin(*days)).select(*MESSAGE_KEY)
-        return outcomes.join(seen, list(MESSAGE_KEY), "left_anti")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -216,9 +206,10 @@ class Indexer:
             .withColumn("day", utc_day(F.col("timestamp")))
         ).persist()
         try:
-            new = self._new_messages(outcomes, batch_id).persist()
+            new, _ = self.log.new_messages(outcomes, batch_id)
+            new = new.persist()
             try:
-                write_batch(new.select(*MESSAGE_KEY, "outcome", "day"), self.log_root, batch_id, ("day",))
+                self.log.write(new, batch_id, ("outcome",))
                 rejects = new.where(F.col("outcome") != "indexed").select(
                     *MESSAGE_KEY, "source", F.col("outcome").alias("reason")
                 )

@@ -1,0 +1,80 @@
+"""The log of messages a stream has already handled, for cross-batch de-duplication.
+
+Each micro-batch logs the positions of its new messages under its own batch id,
+partitioned by the UTC day of the message timestamp. A repeated delivery carries
+its original timestamp, so to tell whether a message was seen a batch reads the
+log of its own days only. An in-memory index from day to log folders is built
+once per process from the completed batches and extended after every write, so
+a batch lists nothing and reads only the folders of the days it touches.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamdex.operators.messages import MESSAGE_KEY
+from streamdex.streaming.batches import _chosen_attempts, list_children, write_batch
+
+LOG_SCHEMA = "topic string, partition int, offset long"
+
+
+class MessageLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._days: dict[dt.date, list[tuple[int, str]]] | None = None
+
+    def _add(self, batch_id: int, attempt: str) -> None:
+        for name in list_children(self.spark, attempt):
+            if not name.startswith("day="):
+                continue
+            try:
+                day = dt.date.fromisoformat(name.split("=", 1)[1])
+            except ValueError:
+                continue
+            self._days.setdefault(day, []).append((batch_id, f"{attempt}/{name}"))
+
+    def _index(self) -> dict[dt.date, list[tuple[int, str]]]:
+        if self._days is None:
+            self._days = {}
+            for batch_id, attempt in sorted(_chosen_attempts(self.spark, self.root).items()):
+                self._add(batch_id, attempt)
+        return self._days
+
+    def seen(self, days: list[dt.date], before: int) -> DataFrame | None:
+        """Positions logged by batches below ``before`` on the given days."""
+        index = self._index()
+        chosen: dict[int, dict[dt.date, str]] = {}
+        for d in days:
+            for b, path in index.get(d, []):
+                if b < before:
+                    chosen.setdefault(b, {})[d] = path
+        paths = sorted({p for per_day in chosen.values() for p in per_day.values()})
+        if not paths:
+            return None
+        return self.spark.read.schema(LOG_SCHEMA).parquet(*paths)
+
+    def new_messages(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, list[dt.date]]:
+        """Rows (with a ``day`` column) whose position no earlier batch logged."""
+        days = sorted(r["day"] for r in rows.select("day").distinct().collect() if r["day"] is not None)
+        seen = self.seen(days, batch_id)
+        if seen is None:
+            return rows, days
+        return rows.join(seen, list(MESSAGE_KEY), "left_anti"), days
+
+    def write(self, new: DataFrame, batch_id: int, extra: tuple[str, ...] = ()) -> None:
+        attempt = write_batch(new.select(*MESSAGE_KEY, *extra, "day"), self.root, batch_id, ("day",))
+        self._index()
+        # A replay of this batch in the same process logs a new attempt; keep one.
+        for day, entries in self._days.items():
+            self._days[day] = [(b, p) for b, p in entries if b != batch_id]
+        self._add(batch_id, attempt)
+
+    def read_all(self) -> DataFrame | None:
+        paths = sorted({p for entries in self._index().values() for _, p in entries})
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)

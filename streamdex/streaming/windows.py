@@ -11,6 +11,7 @@ from streamdex.operators.messages import MESSAGE_KEY, decode_payloads, distinct_
 from streamdex.operators.monitoring import utc_day
 from streamdex.operators.routing import with_outcome
 from streamdex.streaming.batches import batch_dir, latest_batch, read_batches, write_batch
+from streamdex.streaming.message_log import MessageLog
 
 
 class WatermarkedWindowCounts:
@@ -88,14 +89,23 @@ class OutcomesPerHour:
     """``foreachBatch`` function keeping per-hour message counts by outcome.
 
     Each batch adds the counts of its new messages (messages already logged by
-    an earlier batch are left out; the log is partitioned by UTC day, so only the
-    days a batch touches are read) to the previous batch's counts and writes the
-    result under its batch id. Late messages count in their own hour.
+    an earlier batch are left out; only the log folders of the days a batch
+    touches are read) to the previous batch's counts and writes the result
+    under its batch id. Late messages count in their own hour.
     """
 
     def __init__(self, root: str, routes: Mapping[str, str] | DataFrame | None):
         self.root = root.rstrip("/")
         self.routes = routes
+        self._log: MessageLog | None = None
+
+    @property
+    def log(self) -> MessageLog:
+        if self._log is None:
+            from pyspark.sql import SparkSession
+
+            self._log = MessageLog(SparkSession.getActiveSession(), f"{self.root}/log")
+        return self._log
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -106,15 +116,9 @@ class OutcomesPerHour:
             .select(*MESSAGE_KEY, "day", "window_start", "outcome")
         ).persist()
         try:
-            prior = read_batches(spark, f"{self.root}/log", before=batch_id)
-            if prior is not None:
-                days = [r["day"] for r in out.select("day").distinct().collect()]
-                seen = prior.where(F.col("day").isin(*days)).select(*MESSAGE_KEY)
-                new = out.join(seen, list(MESSAGE_KEY), "left_anti")
-            else:
-                new = out
+            new, _ = self.log.new_messages(out, batch_id)
             new = new.persist()
-            write_batch(new.select(*MESSAGE_KEY, "day"), f"{self.root}/log", batch_id, ("day",))
+            self.log.write(new, batch_id)
             delta = new.groupBy("window_start", "outcome").agg(F.count(F.lit(1)).alias("messages"))
             prev = latest_batch(spark, f"{self.root}/counts", before=batch_id)
             if prev is not None:
