@@ -39,16 +39,27 @@ def _jvm_fs(spark: SparkSession, root: str):
     return path.getFileSystem(conf), path, jvm
 
 
+# Completed attempts never change, and attempts of one batch hold the same rows,
+# so a completed attempt found once is remembered: later lookups list the root
+# once and inspect only batch ids not seen before.
+_COMPLETED: dict[str, dict[int, str]] = {}
+
+
 def _chosen_attempts(spark: SparkSession, root: str) -> dict[int, str]:
-    """batch id -> path of its newest completed attempt."""
+    """batch id -> path of a completed attempt (the newest when first found)."""
     fs, path, jvm = _jvm_fs(spark, root)
     if not fs.exists(path):
         return {}
+    known = _COMPLETED.setdefault(str(path), {})
     out: dict[int, str] = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if not name.startswith("batch_id="):
             continue
+        batch_id = int(name.split("=", 1)[1])
+        if batch_id in known:
+            out[batch_id] = known[batch_id]
+            continue
         done = [
             a.getPath()
             for a in fs.listStatus(status.getPath())
@@ -56,8 +67,9 @@ def _chosen_attempts(spark: SparkSession, root: str) -> dict[int, str]:
             and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
         ]
         if done:
-            best = max(done, key=lambda p: p.getName())
-            out[int(name.split("=", 1)[1])] = str(best)
+            best = str(max(done, key=lambda p: p.getName()))
+            known[batch_id] = best
+            out[batch_id] = best
     return out
 
 
