@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamdex.operators.messages import MESSAGE_KEY
 from streamdex.streaming.batches import _chosen_attempts, list_children, write_batch
