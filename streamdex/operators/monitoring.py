@@ -74,13 +74,23 @@ def late_messages(messages: DataFrame, lag: str = "10 minutes") -> DataFrame:
 
 
 def type_changes(decoded_ok: DataFrame) -> DataFrame:
-    """Ids whose ok messages carry two or more distinct security types."""
-    agg = decoded_ok.groupBy("id").agg(
-        F.array_sort(F.collect_set("security_type")).alias("types"),
-        F.max_by("security_type", F.struct("timestamp", "partition", "offset")).alias("latest_type"),
-        F.count(F.lit(1)).alias("messages"),
+    """Ids whose ok messages carry two or more distinct security types.
+
+    Messages are first combined per (id, type), so a security with a huge share
+    of the feed is spread over tasks by its types; the per-id step then works on
+    one row per distinct type.
+    """
+    order = F.struct("timestamp", "partition", "offset")
+    per_type = decoded_ok.groupBy("id", "security_type").agg(
+        F.count(F.lit(1)).alias("n"), F.max(order).alias("last")
+    )
+    agg = per_type.groupBy("id").agg(
+        F.count(F.lit(1)).alias("_types"),
+        F.array_sort(F.collect_list("security_type")).alias("types"),
+        F.max_by("security_type", F.col("last")).alias("latest_type"),
+        F.sum("n").alias("messages"),
     )
-    return agg.where(F.size("types") >= 2)
+    return agg.where(F.col("_types") >= 2).select("id", "types", "latest_type", "messages")
 
 
 def field_inventory(decoded: DataFrame) -> DataFrame:
