@@ -206,7 +206,12 @@ class Indexer:
             .withColumn("day", utc_day(F.col("timestamp")))
         ).persist()
         try:
-            new, _ = self.log.new_messages(outcomes, batch_id)
+            counts = outcomes.agg(
+                F.count(F.lit(1)).alias("messages"),
+                F.count_if(F.col("outcome") == "indexed").alias("accepted"),
+                F.collect_set("day").alias("days"),
+            ).first()
+            new, _ = self.log.new_messages(outcomes, batch_id, list(counts["days"]))
             new = new.persist()
             try:
                 self.log.write(new, batch_id, ("outcome",))
@@ -219,9 +224,6 @@ class Indexer:
                 new.unpersist()
             if self.cfg.after_documents_written:
                 self.cfg.after_documents_written(batch_id)
-            counts = outcomes.agg(
-                F.count(F.lit(1)).alias("messages"), F.count_if(F.col("outcome") == "indexed").alias("accepted")
-            ).first()
             audit = self.spark.createDataFrame(
                 [(batch.count(), counts["messages"], counts["accepted"], num_partitions)],
                 "rows long, messages long, accepted long, num_partitions int",

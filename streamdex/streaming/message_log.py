@@ -56,9 +56,14 @@ class MessageLog:
             return None
         return self.spark.read.schema(LOG_SCHEMA).parquet(*paths)
 
-    def new_messages(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, list[dt.date]]:
-        """Rows (with a ``day`` column) whose position no earlier batch logged."""
-        days = sorted(r["day"] for r in rows.select("day").distinct().collect() if r["day"] is not None)
+    def new_messages(self, rows: DataFrame, batch_id: int,
+                     days: list[dt.date] | None = None) -> tuple[DataFrame, list[dt.date]]:
+        """Rows (with a ``day`` column) whose position no earlier batch logged.
+
+        ``days`` are the rows' distinct days when the caller already has them."""
+        if days is None:
+            days = [r["day"] for r in rows.select("day").distinct().collect()]
+        days = sorted(d for d in days if d is not None)
         seen = self.seen(days, batch_id)
         if seen is None:
             return rows, days
