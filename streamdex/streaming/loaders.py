@@ -14,8 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from streamdex.functions.payload import decode_columns
 from streamdex.operators.messages import MESSAGE_KEY, decode_envelope, decode_payloads, distinct_messages
+from streamdex.operators.monitoring import utc_day
 from streamdex.operators.routing import assign_route
 from streamdex.streaming.batches import read_batches, write_batch
+from streamdex.streaming.message_log import MessageLog
 
 
 def to_console(df: DataFrame, truncate: bool = False, rows: int = 20) -> DataStreamWriter:
@@ -55,15 +57,28 @@ def read_topic_folder(spark: SparkSession, folder: str, schema: str) -> DataFram
 
 class FanOut:
     """``foreachBatch`` function: each decoded message to the topic of its type,
-    keyed by security id; every other message to the reject output."""
+    keyed by security id; every other message to the reject output.
 
-    def __init__(self, routes: Mapping[str, str] | DataFrame, published: Mapping[str, str] | str, rejects: str):
+    With a ``log`` folder, a message delivered again in a later batch is not
+    published again (see :mod:`streamdex.streaming.message_log`).
+    """
+
+    def __init__(self, routes: Mapping[str, str] | DataFrame, published: Mapping[str, str] | str, rejects: str,
+                 log: str | None = None):
         self.routes = routes
         self.published = published
         self.rejects = rejects
+        self.log_root = log
+        self._log = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_payloads(distinct_messages(batch))
+        if self.log_root:
+            if self._log is None:
+                self._log = MessageLog(batch.sparkSession, self.log_root)
+            decoded, _ = self._log.new_messages(decoded.withColumn("day", utc_day(F.col("timestamp"))), batch_id)
+            decoded = decoded.persist()
+            self._log.write(decoded, batch_id)
         routed = assign_route(decoded, self.routes, out="_route_topic", target="topic_name").persist()
         try:
             ok = F.col("_route_topic").isNotNull()
@@ -84,6 +99,8 @@ class FanOut:
             write_batch(rej, self.rejects, batch_id)
         finally:
             routed.unpersist()
+            if self.log_root:
+                decoded.unpersist()
 
 
 def published_rows(spark: SparkSession, folder: str) -> DataFrame:
