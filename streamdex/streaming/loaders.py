@@ -131,7 +131,10 @@ def landing_lines(files: DataFrame, root: str) -> DataFrame:
     with '#' are left out.
     """
     root_path = root.rstrip("/")
-    path = F.regexp_replace(F.col("_path"), r"^file:(//)?", "")
+    # The file path is a URI: undo its percent-encoding ('+' is a literal plus
+    # in a path, so it is protected from form decoding first).
+    uri = F.regexp_replace(F.col("_path"), r"^file:(//)?", "")
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     name = F.substring(path, len(root_path) + 1, 1 << 30)
     lines = files.select(name.alias("file_name"), F.posexplode(F.split(F.col("_text"), "\n", -1)).alias("_i", "_line"))
     cleaned = F.regexp_replace(F.regexp_replace(F.col("_line"), r"^\x{FEFF}", ""), r"\r+$", "")

@@ -34,3 +34,19 @@ def test_cli_index_and_relay_once(spark, tmp_path):
     relayed = spark.read.parquet(sink)
     assert relayed.count() == len(ROWS)
     assert {r.key for r in relayed.collect()} == {"key"}
+
+
+def test_landing_loader_names_files_below_an_encoded_root(spark, tmp_path):
+    from streamdex.streaming import loaders, runner
+
+    root = tmp_path / "landing a+b"
+    (root / "dt=1").mkdir(parents=True)
+    # Lines made up for the test: a byte-order mark, a comment, a blank line and a broken record.
+    (root / "dt=1" / "f 1+2.jsonl").write_text(
+        '\ufeff{"id":"A","securityType":"equity","value":1}\r\n# note\n\n{"id":\n', encoding="utf-8")
+    out = str(tmp_path / "out")
+    loader = loaders.LandingLoader(str(root), out)
+    stream = loaders.read_landing_stream(spark, str(root))
+    runner.drain(runner.start(stream.writeStream.foreachBatch(loader), str(tmp_path / "ck"), available_now=True))
+    rows = {(r.file_name, r.line_number): r.status for r in loader.table(spark, "records").collect()}
+    assert rows == {("/dt=1/f 1+2.jsonl", 1): "ok", ("/dt=1/f 1+2.jsonl", 4): "malformed_json"}
