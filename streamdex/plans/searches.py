@@ -118,15 +118,25 @@ def paged_search_job(spark, folder, field: str = "currency", text: str = "usd",
     return page(hits, start, size)
 
 
+# Pages ending deeper than this are cut from a distributed global rank instead
+# of a per-task top-k, which would hold that many rows in every task.
+TOP_K_LIMIT = 100_000
+
+
 def page(hits: DataFrame, start: int, size: int) -> DataFrame:
     """Rows ranked start+1 .. start+size by rounded score desc, index_name, doc_id.
 
-    A top-k (``TakeOrderedAndProject``) keeps start+size rows per task; the rank
-    is assigned within that bounded page only.
+    A top-k (``TakeOrderedAndProject``) keeps start+size rows per task and the
+    rank is assigned within that bounded page; deep pages use a range-partitioned
+    global rank.
     """
     order = [F.round("score", SCORE_DECIMALS).desc_nulls_last(), F.col("index_name").asc(), F.col("doc_id").asc()]
     if size <= 0:
         return hits.select(F.lit(0).alias("rank"), "index_name", "doc_id", "score").where(F.lit(False))
+    if start + size > TOP_K_LIMIT:
+        ranked = rank_within(hits, [], order, out="rank")
+        return ranked.where((F.col("rank") > start) & (F.col("rank") <= start + size)).select(
+            F.col("rank").cast("int").alias("rank"), "index_name", "doc_id", "score")
     top = hits.orderBy(*order).limit(start + size)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.where(F.col("rank") > start).select(F.col("rank").cast("int").alias("rank"), "index_name",

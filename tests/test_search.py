@@ -90,3 +90,13 @@ def test_value_field_and_paging(demo):
     full = sorted(r.doc_id for r in res.collect())
     assert p1 + p2 == full[:20]
     assert page(res, 0, 0).count() == 0
+
+
+def test_deep_pages_use_the_global_rank(demo, monkeypatch):
+    from streamdex.plans import searches
+
+    res = S.search(demo, S.Match("currency", "usd"), S.INDEX_SPEC)
+    shallow = [(r.rank, r.doc_id) for r in page(res, 20, 15).collect()]
+    monkeypatch.setattr(searches, "TOP_K_LIMIT", 10)
+    deep = [(r.rank, r.doc_id) for r in searches.page(res, 20, 15).collect()]
+    assert sorted(shallow) == sorted(deep) and [r for r, _ in sorted(deep)] == list(range(21, 36))
