@@ -52,8 +52,9 @@ def test_upsert_ignores_batching_order_and_replay(spark):
 
 def test_write_results_and_rejects(spark):
     decoded = decode_payloads(_envelopes(spark, SEQUENCE))
-    res = {(r.offset): (r.version, r.result) for r in write_results(route_messages(decoded)).collect()}
-    assert res == {0: (1, "created"), 1: (1, "created"), 2: (2, "updated"), 3: (1, "created")}
+    res = {(r.offset): (r.index_name, r.doc_id, r.version, r.result) for r in write_results(route_messages(decoded)).collect()}
+    assert res == {0: ("equity", "A", 1, "created"), 1: ("corp", "B", 1, "created"),
+                   2: ("equity", "A", 2, "updated"), 3: ("corp", "A", 1, "created")}
     rej = [(r.offset, r.reason) for r in reject_report(decoded).collect()]
     assert rej == [(4, "unrouted")]
 
@@ -63,7 +64,9 @@ def test_rank_within_matches_brute_force(spark):
     # One hot key holds most rows, so it spans many range partitions.
     rows = [("hot" if rnd.random() < 0.6 else f"k{rnd.randint(0, 30)}", i, rnd.randint(0, 50)) for i in range(3000)]
     df = spark.createDataFrame(rows, "k string, pos long, v long")
-    got = {r.pos: r.rank for r in rank_within(df, ["k"], ["pos"], num_partitions=16).collect()}
+    out = rank_within(df, ["k"], ["pos"], num_partitions=16).collect()
+    assert sorted((r.k, r.pos, r.v) for r in out) == sorted(rows)
+    got = {r.pos: r.rank for r in out}
     seen: dict[str, int] = {}
     for k, pos, _ in sorted(rows, key=lambda r: (r[0], r[1])):
         seen[k] = seen.get(k, 0) + 1
@@ -77,7 +80,9 @@ def test_running_max_before_matches_brute_force(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["p0", "p0", "p0", "p1", None]), i, rnd.randint(0, 1000)) for i in range(2000)]
     df = spark.createDataFrame(rows, "k string, pos long, v long")
-    got = {r.pos: r.m for r in running_max_before(df, ["k"], ["pos"], "v", "m", num_partitions=12).collect()}
+    out = running_max_before(df, ["k"], ["pos"], "v", "m", num_partitions=12).collect()
+    assert sorted((r.k or "", r.pos, r.v) for r in out) == sorted((k or "", p, v) for k, p, v in rows)
+    got = {r.pos: r.m for r in out}
     best: dict = {}
     for k, pos, v in sorted(rows, key=lambda r: r[1]):
         assert got[pos] == best.get(k)
