@@ -108,3 +108,19 @@ def test_sliding_windows_and_index_laws(spark, odd, messages):
     post = indexes.term_postings_job(spark, odd)
     bad = post.groupBy("index_name", "field", "doc_id", "dl").sum("tf").where("`sum(tf)` != dl")
     assert bad.count() == 0
+
+
+def test_write_results_match_plain_ranking(spark, odd, messages):
+    routes = {r.security_type: r.index_name for r in spark.read.parquet(odd + "/type_routes.parquet").collect()
+              if r.index_name is not None}
+    by_key = collections.defaultdict(list)
+    for m in messages:
+        if m["status"] == "ok" and m["security_type"] in routes:
+            by_key[(routes[m["security_type"]], m["id"])].append(m)
+    want = {}
+    for (index, doc), ms in by_key.items():
+        for i, m in enumerate(sorted(ms, key=lambda m: (m["timestamp"], m["partition"], m["offset"])), 1):
+            want[(m["topic"], m["partition"], m["offset"])] = (index, doc, i, "created" if i == 1 else "updated")
+    got = {(r.topic, r.partition, r.offset): (r.index_name, r.doc_id, r.version, r.result)
+           for r in ingest.write_results_job(spark, odd).collect()}
+    assert got == want
