@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from streamdex.llm.labelled import logistic_curve, training_texts
 
 GOOD_FROM = 0.3
+PART_BYTES = 1 << 20
 SHAPE_FEATURES = 12
 FEATURES = 3 * SHAPE_FEATURES + 3
 
@@ -48,8 +49,26 @@ _KINDS = _byte_classes()
 
 
 def line_shapes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per line of all texts: shape features and byte length; and the number of lines of each text."""
-    encoded = [(t or "").encode("utf-8", "replace") for t in texts]
+    """Per line of all texts: shape features and byte length; and the number of lines of each text.
+
+    Texts are taken in parts, as the working arrays need many times their size.
+    """
+    parts, part, size = [], [], 0
+    for text in texts:
+        part.append((text or "").encode("utf-8", "replace"))
+        size += len(part[-1])
+        if size >= PART_BYTES:
+            parts.append(_line_shapes(part))
+            part, size = [], 0
+    if part or not parts:
+        parts.append(_line_shapes(part))
+    shapes, length, lines = zip(*parts)
+    return np.concatenate(shapes), np.concatenate(length), np.concatenate(lines)
+
+
+def _line_shapes(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if not encoded:
+        return np.zeros((0, SHAPE_FEATURES)), np.zeros(0), np.zeros(0, np.int64)
     lines = np.array([t.count(b"\n") + 1 for t in encoded], np.int64)
     data = np.frombuffer(b"\n".join(encoded) + b"\n", np.uint8)
     ends = np.flatnonzero(data == 10)
