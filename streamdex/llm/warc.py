@@ -180,10 +180,11 @@ def read_records(index: DataFrame) -> DataFrame:
             yield pd.DataFrame(records, columns=[c.split()[0] for c in RECORD_SCHEMA.split(", ")]).astype(
                 {"page_id": "Int64", "refers_to": "Int64"})
 
-    block = (F.col("offset") / TASK_BYTES).cast("long")
+    rows = index.select("file", "offset", "length", (F.col("offset") / TASK_BYTES).cast("long").alias("block"))
+    # Index rows are tiny for the bytes they stand for, so the number of tasks is set by the blocks to read.
+    tasks = rows.select("file", "block").distinct().count()
     return (
-        index.select("file", "offset", "length", block.alias("block"))
-        .repartition("file", "block")
+        rows.repartition(max(1, tasks), "file", "block")
         .sortWithinPartitions("file", "offset")
         .mapInPandas(read, RECORD_SCHEMA)
     )
