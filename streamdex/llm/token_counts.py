@@ -68,7 +68,7 @@ def count_pieces(words: list[str], model_file: str) -> list[int]:
     processor = _processor(model_file)
     plain = [w[len(TRAILING_BLANK):] if w.startswith(TRAILING_BLANK) else w for w in words]
     counts = map(len, processor.encode(plain, num_threads=1))
-    return [n or w.startswith(TRAILING_BLANK) for n, w in zip(counts, words)]
+    return [n or int(w.startswith(TRAILING_BLANK)) for n, w in zip(counts, words)]
 
 
 def vocabulary(documents: DataFrame, model_file: str) -> DataFrame:
