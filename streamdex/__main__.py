@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("loader", choices=["index", "relay", "fanout", "console"])
     parser.add_argument("--source", required=True)
     parser.add_argument("--topic", default="securitydata")
-    parser.add_argument("--starting-offsets", default="latest")
+    parser.add_argument("--starting-offsets", help="first start: latest (default for topics) or earliest (for folders)")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--root")
     parser.add_argument("--sink")
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = parser.parse_args(argv)
 
     spark = spark or SparkSession.builder.appName(f"streamdex-{args.loader}").getOrCreate()
-    stream = loaders.envelope_stream(spark, args.source, args.topic, args.starting_offsets)
+    stream = loaders.envelope_stream(spark, args.source, args.topic, args.starting_offsets, checkpoint=args.checkpoint)
     trigger = None if args.once else args.trigger
     if args.loader == "index":
         query, _ = loaders.start_indexer(spark, stream, args.root, args.checkpoint,

@@ -25,18 +25,21 @@ DECODE_STATUSES = (
     "ok",
 )
 
-_CORRUPT = "_corrupt_record"
+# The parser stops after the first value of a text. A payload is therefore read
+# as the first element of an array that a marker object closes: anything but
+# one object in front of the marker breaks the array or changes its length.
+_END = "_end"
 
 # Every field is read as text: a JSON string gives its value, any other JSON
 # value gives its JSON text (a number 5 gives "5").
 _RAW_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in SECURITY_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
+    + [T.StructField(_END, T.StringType())]
 )
+_RAW_ARRAY = T.ArrayType(_RAW_SCHEMA)
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
     "allowNonNumericNumbers": "false",
@@ -59,7 +62,9 @@ def _blank(text: Column) -> Column:
 def _valid_int(raw: Column) -> tuple[Column, Column]:
     """(is_valid, value) for a field read as text: a whole number in int range."""
     num = raw.try_cast(T.DecimalType(38, 18))
-    ok = num.isNotNull() & (num == F.floor(num)) & num.between(_INT_MIN, _INT_MAX)
+    # The cast rounds what lies beyond its scale, so such digits are looked up in the text.
+    rounded = F.regexp_like(raw, F.lit(r"\.\d{18}\d*[1-9]|[eE]-\d{2}"))
+    ok = num.isNotNull() & ~rounded & (num == F.floor(num)) & num.between(_INT_MIN, _INT_MAX)
     return ok, F.when(ok, num.cast("int"))
 
 
@@ -73,7 +78,7 @@ def decode_security(payload: Column) -> Column:
     number within int range. Over whole tables prefer :func:`decode_columns`,
     which parses each payload once.
     """
-    parsed = F.from_json(payload, _RAW_SCHEMA, JSON_OPTIONS)
+    parsed = _parsed(payload)
     return _decoded_struct(parsed, _blank(payload), _object_shaped(payload))
 
 
@@ -82,8 +87,15 @@ def _object_shaped(text: Column) -> Column:
     return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & F.regexp_like(text, F.lit(r"\}[ \t\r\n]*$"))
 
 
-def _decoded_struct(parsed: Column, blank: Column, shaped: Column) -> Column:
-    malformed = parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~shaped
+def _parsed(payload: Column) -> Column:
+    """The payload's fields and the marker, as an array of two structs if the payload is one object."""
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":"1"}}]')), _RAW_ARRAY, JSON_OPTIONS)
+
+
+def _decoded_struct(elements: Column, blank: Column, shaped: Column) -> Column:
+    parsed = F.get(elements, F.lit(0))
+    whole = (F.size(elements) == 2) & F.get(elements, F.lit(1))[_END].eqNullSafe(F.lit("1"))
+    malformed = parsed.isNull() | ~F.coalesce(whole, F.lit(False)) | ~shaped
     value_ok, value = _valid_int(parsed["value"])
     bad_value = parsed["value"].isNotNull() & ~value_ok
     status = (
@@ -124,7 +136,7 @@ def decode_columns(df: DataFrame, payload: str) -> DataFrame:
     """
     src = F.col(payload)
     staged = df.withColumns({
-        "_dec_json": F.from_json(src, _RAW_SCHEMA, JSON_OPTIONS),
+        "_dec_json": _parsed(src),
         "_dec_blank": _blank(src),
         "_dec_shaped": _object_shaped(src),
     })

@@ -7,12 +7,13 @@ Everything else separates terms. 'Isin is MS98' -> ['isin', 'is', 'ms98'].
 
 from __future__ import annotations
 
-from decimal import Decimal, InvalidOperation
+import re
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 TERM_PATTERN = r"[\p{L}\p{N}]+"
+_WHOLE_NUMBER = re.compile(r"([+-]?[0-9]+)(?:\.0*)?")
 
 
 def analyze(col: Column | str) -> Column:
@@ -29,7 +30,7 @@ def query_terms(spark: SparkSession, text: str | None, *, distinct: bool = False
     """
     if text is None:
         return []
-    row = spark.createDataFrame([(text,)], "t string").select(analyze("t").alias("terms")).first()
+    row = spark.sql("SELECT :text AS t", args={"text": text}).select(analyze("t").alias("terms")).first()
     terms = list(row["terms"] or [])
     if distinct:
         terms = list(dict.fromkeys(terms))
@@ -37,13 +38,7 @@ def query_terms(spark: SparkSession, text: str | None, *, distinct: bool = False
 
 
 def whole_number(text: str | None) -> int | None:
-    """The integer a query text denotes after trimming, or None if it is not a whole number."""
-    if text is None:
-        return None
-    try:
-        d = Decimal(text.strip())
-    except InvalidOperation:
-        return None
-    if not d.is_finite() or d != d.to_integral_value():
-        return None
-    return int(d)
+    """The integer a query text denotes after trimming, or None if it is no whole number in int range."""
+    found = _WHOLE_NUMBER.fullmatch((text or "").strip())
+    number = int(found[1]) if found and len(found[1]) <= 32 else None
+    return number if number is not None and -(2**31) <= number < 2**31 else None

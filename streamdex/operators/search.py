@@ -19,7 +19,7 @@ summed over the distinct query terms a document holds; or classic TF-IDF,
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -110,6 +110,11 @@ class Clause:
         return set()
 
     def stat_terms(self, ctx_text_fields: set[str]) -> dict[str, set[str]]:
+        """Terms per field whose statistics the score needs."""
+        return {}
+
+    def hit_stat_terms(self, ctx_text_fields: set[str]) -> dict[str, set[str]]:
+        """Terms per field whose statistics decide hits."""
         return {}
 
     def hit(self, ctx: Context) -> Column:
@@ -308,6 +313,9 @@ class CommonTerms(Clause):
     def stat_terms(self, text_fields):
         return {self.field: set(self.terms)} if self.field in text_fields else {}
 
+    def hit_stat_terms(self, text_fields):
+        return self.stat_terms(text_fields)
+
     def hit(self, ctx):
         if not self.terms or not ctx.is_text(self.field):
             return F.lit(False)
@@ -369,6 +377,9 @@ class Boost(Clause):
     def stat_terms(self, text_fields):
         return self.clause.stat_terms(text_fields)
 
+    def hit_stat_terms(self, text_fields):
+        return self.clause.hit_stat_terms(text_fields)
+
     def hit(self, ctx):
         return self.clause.hit(ctx)
 
@@ -376,6 +387,14 @@ class Boost(Clause):
         return self.clause.score(ctx) * F.lit(float(self.weight))
 
 
+def _merged_terms(parts: Iterable[dict[str, set[str]]]) -> dict[str, set[str]]:
+    out: dict[str, set[str]] = {}
+    for part in parts:
+        for field, terms in part.items():
+            out.setdefault(field, set()).update(terms)
+    return out
+
+
 @dataclass
 class Bool(Clause):
     """must: all required; must_not: none may hit; should: optional, but one is
@@ -399,11 +418,10 @@ class Bool(Clause):
         return out
 
     def stat_terms(self, text_fields):
-        out: dict[str, set[str]] = {}
-        for c in [*self.must, *self.should]:
-            for k, v in c.stat_terms(text_fields).items():
-                out.setdefault(k, set()).update(v)
-        return out
+        return _merged_terms(c.stat_terms(text_fields) for c in [*self.must, *self.should])
+
+    def hit_stat_terms(self, text_fields):
+        return _merged_terms(c.hit_stat_terms(text_fields) for c in self._all_clauses())
 
     def hit(self, ctx):
         conds = [_safe(c.hit(ctx)) for c in self.must]
@@ -502,8 +520,9 @@ def search(docs: DataFrame, clause: Clause, spec: SearchSpec, *, with_score: boo
         terms = F.struct(*[analyze(ctx.column(f)).alias(f"_t_{f}") for f in sorted(wanted)])
         work = work.select("*", F.inline(F.array(terms)))
         work = work.withColumns({f"_dl_{f}": F.coalesce(F.size(F.col(f"_t_{f}")), F.lit(0)) for f in sorted(wanted)})
-    needs = {f: t for f, t in clause.stat_terms(text_fields).items() if f in wanted}
-    if needs and with_score:
+    needs = _merged_terms([clause.hit_stat_terms(text_fields), clause.stat_terms(text_fields) if with_score else {}])
+    needs = {f: t for f, t in needs.items() if f in wanted}
+    if needs:
         stats, names = _statistics(work, spec, needs)
         ctx._stats = names
         work = _attach_statistics(work, stats, spec)

@@ -15,14 +15,26 @@ from pyspark.sql.streaming import StreamingQuery
 from streamdex.sources.messages import kafka_options, read_envelope_stream, read_kafka_stream
 from streamdex.streaming import loaders, runner
 from streamdex.streaming.indexer import Indexer, IndexerConfig
+from streamdex.streaming.positions import record_start_files, skip_files
 
 
 def envelope_stream(spark: SparkSession, source: str, topic: str = "securitydata",
-                    starting_offsets: str = "latest", max_files_per_trigger: int | None = None) -> DataFrame:
-    """``source`` is ``kafka://host:port[,host:port]`` or a folder of envelope files."""
+                    starting_offsets: str | None = None, max_files_per_trigger: int | None = None,
+                    checkpoint: str | None = None) -> DataFrame:
+    """``source`` is ``kafka://host:port[,host:port]`` or a folder of envelope files.
+
+    ``starting_offsets`` is where a first run starts: by default at the latest
+    offsets of a topic, and at the earliest file of a folder. To start a folder
+    at ``latest``, the files to skip are recorded next to ``checkpoint``.
+    """
     if source.startswith("kafka://"):
-        return read_kafka_stream(spark, kafka_options(source[len("kafka://"):], topic, starting_offsets))
-    return read_envelope_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+        return read_kafka_stream(spark, kafka_options(source[len("kafka://"):], topic, starting_offsets or "latest"))
+    stream = read_envelope_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    if starting_offsets != "latest":
+        return stream
+    if checkpoint is None:
+        raise ValueError("Starting a folder at latest needs the checkpoint, to find the same start after a restart")
+    return skip_files(stream, record_start_files(spark, source, checkpoint))
 
 
 def start_indexer(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,

@@ -15,21 +15,20 @@ from pyspark.sql import functions as F
 from streamdex.streaming.batches import list_files, path_exists
 
 
-def record_start_files(spark: SparkSession, source: str, checkpoint: str, starting: str = "latest") -> list[str]:
-    """Files to skip: recorded on the first run, read back on restarts."""
+def record_start_files(spark: SparkSession, source: str, checkpoint: str, starting: str = "latest") -> DataFrame:
+    """Table of the files to skip, by full path: recorded on the first run, read back on restarts."""
     record = f"{checkpoint.rstrip('/')}_start_positions"
-    if path_exists(spark, record):
-        return [r["file"] for r in spark.read.parquet(record).collect()]
-    first_run = not path_exists(spark, f"{checkpoint.rstrip('/')}/offsets")
-    files = list_files(spark, source) if (first_run and starting == "latest") else []
-    names = [f.rsplit("/", 1)[-1] for f in files]
-    spark.createDataFrame([(n,) for n in names], "file string").write.mode("errorifexists").parquet(record)
-    return names
+    if not path_exists(spark, record):
+        first_run = not path_exists(spark, f"{checkpoint.rstrip('/')}/offsets")
+        files = list_files(spark, source) if (first_run and starting == "latest") else []
+        spark.createDataFrame([(f,) for f in files], "file string").write.mode("errorifexists").parquet(record)
+    return spark.read.parquet(record)
 
 
-def skip_files(stream: DataFrame, names: list[str]) -> DataFrame:
+def skip_files(stream: DataFrame, files: DataFrame) -> DataFrame:
     """Leave out rows read from the recorded files."""
-    if not names:
-        return stream
-    base = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    return stream.where(~base.isin(*names))
+    # The metadata column holds an encoded URI; a plus sign there stands for itself.
+    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.regexp_replace(F.url_decode(uri), r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "")
+    recorded = files.select(F.col("file").alias("_recorded"))
+    return stream.withColumn("_path", path).join(recorded, F.col("_path") == F.col("_recorded"), "left_anti").drop("_path")

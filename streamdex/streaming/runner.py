@@ -32,19 +32,18 @@ def start(writer: DataStreamWriter, checkpoint: str, *, mode: str = "append", na
     return w.start()
 
 
-def drain(query: StreamingQuery, timeout_s: float = 600.0, settle_s: float = 0.0) -> StreamingQuery:
-    """Process everything available, then stop; re-raises a query failure."""
-    deadline = time.time() + timeout_s
-    query.processAllAvailable()
-    if settle_s:
-        # Let a no-data batch advance the watermark and emit finished windows.
-        end = time.time() + settle_s
-        while time.time() < end and query.isActive:
-            time.sleep(0.2)
+def drain(query: StreamingQuery, settle_s: float = 0.0) -> StreamingQuery:
+    """Process everything available, however long it takes, then stop; re-raises a query failure."""
+    try:
         query.processAllAvailable()
-    if time.time() > deadline:
-        raise TimeoutError("stream did not drain in time")
-    query.stop()
+        if settle_s:
+            # Let a no-data batch advance the watermark and emit finished windows.
+            end = time.time() + settle_s
+            while time.time() < end and query.isActive:
+                time.sleep(0.2)
+            query.processAllAvailable()
+    finally:
+        query.stop()
     err = query.exception()
     if err is not None:
         raise RuntimeError(str(err))
@@ -61,9 +60,11 @@ def _marker_mtime(spark: SparkSession, marker: str) -> int | None:
 
 
 def run_until_marker(spark: SparkSession, query: StreamingQuery, marker: str, *, poll_ms: int = 1000,
-                     deadline_s: float = 3600.0, settle_s: float = 30.0) -> StreamingQuery:
+                     deadline_s: float | None = None, settle_s: float = 30.0) -> StreamingQuery:
     """Run until a stop marker file appears, then stop without cutting a batch short.
 
+    Waits for the marker as long as the query runs, or returns with the query
+    still running after ``deadline_s`` seconds if that is given.
     A marker already present when the stream starts is stale: it is remembered
     and ignored (the marker is never deleted). Once a new marker appears the
     query is stopped when it is idle, or as soon as the batch in flight has
@@ -71,8 +72,8 @@ def run_until_marker(spark: SparkSession, query: StreamingQuery, marker: str, *,
     from the checkpoint on restart.
     """
     stale = _marker_mtime(spark, marker)
-    end = time.time() + deadline_s
-    while query.isActive and time.time() < end:
+    end = None if deadline_s is None else time.time() + deadline_s
+    while query.isActive and (end is None or time.time() < end):
         if query.awaitTermination(poll_ms / 1000.0):
             break
         seen = _marker_mtime(spark, marker)

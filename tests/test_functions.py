@@ -70,3 +70,25 @@ def test_publish_demo_records_to_a_folder_topic(spark, tmp_path):
     dec = decode_payloads(env)
     assert dec.where("status = 'ok'").count() == 101
     assert dec.agg(F.sum("value")).first()[0] == 5050
+
+
+def test_payloads_that_are_not_one_whole_object(spark):
+    # Made-up payloads: text behind the object, several objects, and numbers that only look whole.
+    cases = {
+        '{"id":"a","securityType":"equity","value":9}': ("ok", 9),
+        '{"id":"a","securityType":"equity"} {"id":"b"}': ("malformed_json", None),
+        '{"id":"a","securityType":"equity"},{"id":"b"}': ("malformed_json", None),
+        '{"id":"a","securityType":"equity"}}': ("malformed_json", None),
+        '{"id":"a","securityType":"equity"} x }': ("malformed_json", None),
+        '{"id":"a","securityType":"equity"}],[{"id":"b"}': ("malformed_json", None),
+        '{"id":"a","securityType":"equity","value":"9.0000000000000000001"}': ("bad_value", None),
+        '{"id":"a","securityType":"equity","value":9.0}': ("ok", 9),
+    }
+    rows = spark.createDataFrame([(p,) for p in cases], "payload string")
+    found = rows.select("payload", decode_security(rows["payload"]).alias("d")).collect()
+    assert {r["payload"]: (r["d"]["status"], r["d"]["value"]) for r in found} == cases
+
+
+def test_whole_number_takes_plain_digits_in_int_range():
+    assert [whole_number(t) for t in (" 10 ", "9.0", "-3", "1_0", "1e50", "9.5", "2147483648", "", None)] == [
+        10, 9, -3, None, None, None, None, None, None]
