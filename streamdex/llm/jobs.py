@@ -87,5 +87,4 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class, group of near duplicates, number of links, and the classes linked to its own."""
-    members, links = near_dedup.near_duplicates(read_table(spark, folder, "documents"))
-    return near_dedup.with_partners(members, links)
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))

@@ -7,11 +7,14 @@ and only one document of a class is compared.
 1. Banding: classes that agree on all MinHash values of a band share a bucket.
 2. Pruning: the pairs of a bucket are compared a few MinHash values at a time.
    A pair is dropped once the posterior probability that its similarity
-   reaches the threshold falls below the tolerance. Buckets are cut into tiles
-   of bounded size; a pair is judged only in the first band it shares.
-3. Verification: the exact similarity of the remaining pairs. Their texts are
-   gathered in tiles too, so a document moves about once however many partners
-   it has.
+   reaches the threshold falls below the tolerance.
+3. Verification: the exact similarity of the remaining pairs, for which the
+   texts of all classes that pairs connect are gathered.
+
+Buckets and connected classes are cut into blocks, and each pair of blocks is a
+tile of bounded size for one task. A tile returns one row per class, never one
+per pair: the smallest class it is connected to, and in the end the list of its
+links. So a group of many near copies costs rows in proportion to its size.
 
 Documents without words are alike only if both lack words, as one class.
 """
@@ -107,8 +110,8 @@ def least_matches(threshold: float, tolerance: float) -> tuple[int, ...]:
     return tuple(least)
 
 
-def _surviving(left: np.ndarray, right: np.ndarray, band: int, same: bool, least: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs between two blocks of signatures that pruning leaves, if ``band`` is their first."""
+def surviving_pairs(left: np.ndarray, right: np.ndarray, same: bool, least: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs between two blocks of signatures that pruning leaves; each pair once if they are the same."""
     found_left, found_right = [], []
     for start in range(0, len(left), 256):
         block = left[start:start + 256]
@@ -119,17 +122,41 @@ def _surviving(left: np.ndarray, right: np.ndarray, band: int, same: bool, least
         matches = np.zeros(len(a), np.int16)
         for step, least_now in enumerate(least):
             at = slice(step * STEP, (step + 1) * STEP)
-            matches += (block[a, at] == right[b, at]).sum(1, dtype=np.int16)
+            matches += (block[:, at][a] == right[:, at][b]).sum(1, dtype=np.int16)
             keep = matches >= least_now
             a, b, matches = a[keep], b[keep], matches[keep]
-        if band and len(a):
-            earlier = (block[a, :band * ROWS] == right[b, :band * ROWS]).reshape(len(a), band, ROWS).all(2).any(1)
-            a, b = a[~earlier], b[~earlier]
         found_left.append(a + start)
         found_right.append(b)
     return np.concatenate(found_left), np.concatenate(found_right)
 
 
+def smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` positions the smallest one that the pairs (a, b) connect it to."""
+    label = np.arange(count)
+    while True:
+        before = label.copy()
+        low = np.minimum(label[a], label[b])
+        np.minimum.at(label, a, low)
+        np.minimum.at(label, b, low)
+        label = label[label]
+        if (label == before).all():
+            return label
+
+
+def _tiles(members: DataFrame, key: list[str], carried: list[str]) -> DataFrame:
+    """One row per pair of blocks of each key, with its members. ``members`` has blocks, the key's number of blocks.
+
+    A key of n blocks has a tile for each pair of them; a member goes to the n tiles of its own block.
+    """
+    return (
+        members.withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .groupBy(*key, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(F.sort_array(F.collect_list(F.struct("class_id", "block", *carried))).alias("members"))
+        .select("low", "high", "members")
+    )
+
+
 def _classes(documents: DataFrame) -> DataFrame:
     """doc_id, class hash of the shingle set, and signature, per document."""
 
@@ -147,8 +174,8 @@ def _classes(documents: DataFrame) -> DataFrame:
         sign, "doc_id long, set_hash binary, signature binary")
 
 
-def candidate_pairs(classes: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
-    """Pairs (a, b) of class ids, a < b, that banding proposes and pruning leaves.
+def candidate_edges(classes: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
+    """Edges (a, b) that connect the same classes as the pairs which banding proposes and pruning leaves.
 
     ``classes`` has class_id and signature. Only members of shared buckets carry their signature.
     """
@@ -158,105 +185,85 @@ def candidate_pairs(classes: DataFrame, threshold: float = THRESHOLD, tolerance:
         for i in range(BANDS)
     ])
     keys = classes.select("class_id", F.inline(bands))
-    shared = keys.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / TILE_MEMBERS).cast("int")
-    members = (
-        keys.join(shared, ["band", "key"])
-        .withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
-        .join(classes, "class_id")
-    )
-    # A bucket of n blocks has a tile for each pair of blocks; a member goes to the n tiles of its own block.
-    tiles = (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-        .groupBy("band", "key", "low", "high")
-        .agg(F.collect_list(F.struct("block", "class_id", "signature")).alias("members"))
+    shared = (
+        keys.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+        .select("band", "key", F.ceil(F.col("n") / TILE_MEMBERS).cast("int").alias("blocks"))
     )
+    members = keys.join(shared, ["band", "key"]).join(classes, "class_id")
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs_a, pairs_b = [], []
-            bounds = batch["members"].offsets.to_numpy()
-            every = batch["members"].flatten()
-            block = every.field("block").to_numpy()
-            ids = every.field("class_id").to_numpy()
+            every, bounds = batch["members"].flatten(), batch["members"].offsets.to_numpy()
+            block, ids = every.field("block").to_numpy(), every.field("class_id").to_numpy()
             signs = np.frombuffer(b"".join(every.field("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
-            bounds = bounds - bounds[0]
-            for band, low, high, start, end in zip(batch["band"].to_pylist(), batch["low"].to_pylist(),
-                                                   batch["high"].to_pylist(), bounds, bounds[1:]):
-                here = np.arange(start, end)
-                left = here[block[start:end] == low]
-                right = left if low == high else here[block[start:end] == high]
-                if len(left) and len(right):
-                    a, b = _surviving(signs[left], signs[right], band, low == high, least)
-                    pairs_a.append(ids[left[a]])
-                    pairs_b.append(ids[right[b]])
-            if pairs_a:
-                a, b = np.concatenate(pairs_a), np.concatenate(pairs_b)
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    return tiles.mapInArrow(prune, "a long, b long")
-
-
-def verified_pairs(pairs: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The ``pairs`` whose exact similarity reaches the threshold, with it. ``texts`` has class_id and text.
-
-    A pair's home is the smallest partner of its smaller member. The members of a dense group share
-    homes, so each text moves a few times at most. Homes with much text are cut into tiles.
+            edges = []
+            for low, high, start, end in zip(batch["low"].to_pylist(), batch["high"].to_pylist(),
+                                             bounds - bounds[0], bounds[1:] - bounds[0]):
+                left = np.flatnonzero(block[start:end] == low)
+                right = left if low == high else np.flatnonzero(block[start:end] == high)
+                a, b = surviving_pairs(signs[start:end][left], signs[start:end][right], low == high, least)
+                root = smallest_connected(end - start, left[a], right[b])
+                linked = np.flatnonzero(root != np.arange(end - start))
+                edges.append((ids[start:end][root[linked]], ids[start:end][linked]))
+            if edges:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*edges)], ["a", "b"])
+
+    return _tiles(members, ["band", "key"], ["signature"]).mapInArrow(prune, "a long, b long").distinct()
+
+
+def _exact_links(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the pairs (a, b) reach the threshold. ``a`` is sorted, so each left set is marked once."""
+    sizes = np.array([len(s) for s in sets])
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    numbered = np.split(place, np.cumsum(sizes)[:-1])
+    marked, good = np.zeros(len(values), bool), np.zeros(len(a), bool)
+    starts = np.flatnonzero(np.concatenate(([True], a[1:] != a[:-1])))
+    for start, end in zip(starts, [*starts[1:], len(a)]):
+        own, partners = numbered[a[start]], b[start:end]
+        marked[own] = True
+        ends = np.cumsum(sizes[partners])
+        common = np.add.reduceat(marked[np.concatenate([numbered[p] for p in partners])], ends - sizes[partners], dtype=np.int64)
+        good[start:end] = common >= threshold * (len(own) + sizes[partners] - common)
+        marked[own] = False
+    return good
+
+
+def verified_links(groups: DataFrame, texts: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
+    """class_id, root (the smallest class it is connected to in its tile) and partners, its exact links in the tile.
+
+    ``groups`` has class_id and group_id, ``texts`` class_id and text. Within a group all pairs go through pruning again.
     """
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("home"))
-    placed = pairs.join(lowest, "a")
-    sized = texts.select("class_id", F.octet_length("text").alias("bytes"))
-    ends = F.array("a", "b")
-    homes = (
-        placed.select("home", F.explode(ends).alias("class_id")).distinct()
-        .join(sized, "class_id")
-        .groupBy("home").agg(F.ceil(F.sum("bytes") / TILE_BYTES).cast("int").alias("blocks"))
-    )
-    block = F.greatest(F.lit(1), F.coalesce("blocks", F.lit(1)))
-    tiled = (
-        placed.join(homes, "home")
-        .select("home", "a", "b", F.pmod(F.xxhash64("a"), block).alias("i"), F.pmod(F.xxhash64("b"), block).alias("j"))
-    )
-    partners = (
-        tiled.select("home", "i", "j", F.inline(F.array(
-            F.struct(F.col("a").alias("class_id"), F.col("b").alias("partner")),
-            F.struct(F.col("b").alias("class_id"), F.lit(None).cast("long").alias("partner")))))
-        .groupBy("home", "i", "j", "class_id")
-        .agg(F.collect_list("partner").alias("partners"))
-    )
-    tiles = (
-        partners.join(texts, "class_id")
-        .groupBy("home", "i", "j")
-        .agg(F.collect_list(F.struct("class_id", "partners", "text")).alias("members"))
-    )
+    least = least_matches(threshold, tolerance)
+    members = groups.join(texts, "class_id")
+    blocks = F.greatest(F.ceil(F.count("*") / TILE_MEMBERS), F.ceil(F.sum(F.octet_length("text")) / TILE_BYTES), F.lit(1))
+    sized = members.join(members.groupBy("group_id").agg(blocks.cast("int").alias("blocks")), "group_id")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                members = batch["members"][row].as_py()
-                sets = {m["class_id"]: shingles(m["text"]) for m in members}
-                rows = []
-                for member in members:
-                    own = sets[member["class_id"]]
-                    for partner in member["partners"]:
-                        other = sets[partner]
-                        merged = np.concatenate((own, other))
-                        merged.sort()
-                        common = int((merged[1:] == merged[:-1]).sum())
-                        similarity = common / (len(merged) - common)
-                        if similarity >= threshold:
-                            rows.append((member["class_id"], partner, similarity))
-                if rows:
-                    a, b, similarity = zip(*rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(similarity, pa.float64())],
-                        ["a", "b", "similarity"])
-
-    return tiles.mapInArrow(verify, "a long, b long, similarity double")
+                low, high = batch["low"][row].as_py(), batch["high"][row].as_py()
+                every = batch["members"].slice(row, 1).flatten()
+                block, ids = every.field("block").to_numpy(), every.field("class_id").to_numpy()
+                sets = [shingles(t) for t in every.field("text").to_pylist()]
+                signs = np.array([signature(s) for s in sets])
+                left = np.flatnonzero(block == low)
+                right = left if low == high else np.flatnonzero(block == high)
+                a, b = surviving_pairs(signs[left], signs[right], low == high, least)
+                if not len(a):
+                    continue
+                a, b = left[a], right[b]
+                good = _exact_links(sets, a, b, threshold)
+                a, b = a[good], b[good]
+                root = smallest_connected(len(ids), a, b)
+                ends, partners = np.concatenate((a, b)), np.concatenate((b, a))
+                order = np.lexsort((partners, ends))
+                linked, counts = np.unique(ends, return_counts=True)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()),
+                                                 pa.array(ids[partners[order]], pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]]), lists],
+                                                 ["class_id", "root", "partners"])
+
+    return _tiles(sized, ["group_id"], ["text"]).mapInArrow(verify, "class_id long, root long, partners array<long>")
 
 
 def connected_groups(pairs: DataFrame) -> DataFrame:
@@ -285,50 +292,43 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
-    """Per document its class and group; and all links between classes.
+def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
+    """doc_id, class_id, group_id, links and linked_ids per document.
 
-    The first table has doc_id, class_id (smallest doc_id with the same shingle set), group_id
-    (smallest class linked to it over any steps) and links (classes linked to its own). The second has
-    a, b and similarity. Rows without doc_id take no part. Rows that repeat a doc_id and text count once.
+    class_id is the smallest doc_id with the same shingle set, group_id the smallest class connected to
+    it over any number of links, links the number of classes linked to its own. linked_ids lists these
+    on the class's own document and is null on its other documents. Rows without doc_id take no part;
+    rows that repeat a doc_id and text count once, and a doc_id with several texts is judged by one.
     """
     spark = documents.sparkSession
     signed = write_table(_classes(documents), fresh_path(spark, "signatures"))
     firsts = signed.groupBy("set_hash").agg(F.min("doc_id").alias("class_id"), F.first("signature").alias("signature"))
     classes = write_table(firsts, fresh_path(spark, "classes"))
-    pairs = write_table(candidate_pairs(classes.select("class_id", "signature"), threshold, tolerance),
+    edges = write_table(candidate_edges(classes.select("class_id", "signature"), threshold, tolerance),
                         fresh_path(spark, "candidates"))
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
+    groups = connected_groups(edges)
+    # A merge join at any size: the corpus is shuffled once, and no list of ids has to fit into a task.
     texts = (
         documents.select(F.col("doc_id").cast("long").alias("class_id"), F.coalesce("text", F.lit("")).alias("text"))
-        .join(compared, "class_id", "left_semi")
+        .join(groups.select("class_id").hint("merge"), "class_id", "left_semi")
+        .dropDuplicates(["class_id"])
     )
     texts = write_table(texts, fresh_path(spark, "compared"))
-    links = write_table(verified_pairs(pairs, texts, threshold), fresh_path(spark, "links"))
-    counts = links.select(F.explode(F.array("a", "b")).alias("class_id")).groupBy("class_id").agg(F.count("*").alias("links"))
-    groups = connected_groups(links)
-    members = (
+    links = write_table(verified_links(groups, texts, threshold, tolerance), fresh_path(spark, "links"))
+    partners = links.groupBy("class_id").agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("linked_ids"))
+    roots = connected_groups(links.select(F.col("root").alias("a"), F.col("class_id").alias("b")))
+    linked = partners.join(roots, "class_id")
+    return (
         signed.select("doc_id", "set_hash").distinct()
         .join(classes.select("set_hash", "class_id"), "set_hash")
-        .join(counts.join(groups, "class_id"), "class_id", "left")
+        .join(linked, "class_id", "left")
         .select("doc_id", "class_id", F.coalesce("group_id", "class_id").alias("group_id"),
-                F.coalesce("links", F.lit(0)).alias("links"))
+                F.coalesce(F.size("linked_ids"), F.lit(0)).alias("links"),
+                F.when(F.col("doc_id") == F.col("class_id"), F.col("linked_ids")).alias("linked_ids"))
     )
-    return members, links
-
-
-def with_partners(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with linked_ids, the classes linked to each class, on the class's own document.
-
-    Other documents of a class have a null there, as their partners are those of class_id.
-    """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    partners = both.groupBy(F.col("a").alias("doc_id")).agg(F.sort_array(F.collect_list("b")).alias("linked_ids"))
-    return members.join(partners, "doc_id", "left")
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One document per group of near duplicates, the one with the smallest doc_id; columns stay as they are."""
-    members, _ = near_duplicates(documents, threshold)
-    dropped = members.where("doc_id <> group_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    dropped = near_duplicates(documents, threshold).where("doc_id <> group_id").select("doc_id")
+    return documents.join(dropped.hint("merge"), "doc_id", "left_anti").select(documents.columns)
