@@ -144,7 +144,7 @@ def delete_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     )
     clean = documents.drop("deleted_runs", "deleted_lines")
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    joined = clean.join(copies, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left")
+    joined = clean.join(copies.hint("merge"), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left")
     lines = F.split("text", "\n")
     starts = F.concat(F.array(F.lit(0)), F.transform("deleted_runs", lambda r: r["line"] + r["length"]))
     ends = F.concat(F.transform("deleted_runs", lambda r: r["line"]), F.array(F.size(lines)))
