@@ -106,11 +106,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
     )
     likely = write_table(likely, fresh_path(spark, "likely-leaks"))
 
-    # Slots: the words of each matching window, side by side. Few documents get here, each with its text.
+    # Slots: the words of each matching window, side by side. The texts come by a merge join at any size, so that
+    # no list of leaking documents has to fit into a task.
     item_words = benchmark.select("item_id", words(F.coalesce("text", F.lit(""))).alias("item_parts"))
     item_codes = item_words.withColumn("item_codes", kinds(F.col("item_parts")))
     sides = (
-        likely.join(rows, (likely.doc_id.eqNullSafe(rows.doc_id)) & (likely.text_hash == rows.text_hash))
+        likely.hint("merge").join(rows, (likely.doc_id.eqNullSafe(rows.doc_id)) & (likely.text_hash == rows.text_hash))
         .select(likely.doc_id, likely.text_hash, "item_id", "total", "hits", words(F.col("text")).alias("doc_parts"))
         .join(item_codes, "item_id")
     )
@@ -152,4 +153,4 @@ def drop_leaking(documents: DataFrame, benchmark: DataFrame, min_coverage: float
     leaks = find_leaks(documents, benchmark, min_coverage).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return documents.join(leaks, same, "left_anti")
+    return documents.join(leaks.hint("merge"), same, "left_anti")
