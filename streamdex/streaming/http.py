@@ -12,6 +12,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,6 +25,14 @@ Transport = Callable[[str, str, str], tuple[int, str]]
 RESULT_SCHEMA = "index_name string, doc_id string, uri string, status int, body string"
 
 
+@dataclass
+class HttpPush:
+    """Where an index loader sends its documents."""
+
+    base_url: str
+    transport: Transport | None = None
+
+
 def urllib_transport(retries: int = 3, timeout_s: float = 10.0, backoff_s: float = 0.5) -> Transport:
     def send(method: str, uri: str, body: str) -> tuple[int, str]:
         data = (body or "").encode("utf-8")

@@ -12,8 +12,11 @@ Per micro-batch (``foreachBatch``):
    accepted messages and the winning one with its write order;
 6. optionally, write the postings of the documents whose content the batch
    changed, with a tombstone per changed document;
-7. every ``compact_every`` batches, write a compacted snapshot;
-8. write an audit row.
+7. optionally, send those documents to an HTTP index endpoint and keep its
+   responses; a document that cannot be delivered fails the batch, which a
+   restart then sends again;
+8. every ``compact_every`` batches, write a compacted snapshot;
+9. write an audit row.
 
 The document table is merge-on-read: the current documents are the last
 snapshot plus the later deltas, aggregated by key (versions add up, the
@@ -41,6 +44,7 @@ from streamdex.operators.monitoring import utc_day
 from streamdex.operators.postings import analyze_fields, term_postings
 from streamdex.operators.routing import routes_from_table, with_outcome
 from streamdex.streaming.batches import batch_dir, completed_batches, read_batches, write_batch
+from streamdex.streaming.http import RESULT_SCHEMA, HttpPush, push_documents
 from streamdex.streaming.message_log import MessageLog
 
 FIELDS = ("cusip", "isin", "security_type", "value", "currency")
@@ -96,6 +100,7 @@ class IndexerConfig:
     print_rows: int = 20
     compact_every: int = 10
     after_documents_written: Callable[[int], None] | None = None
+    push: HttpPush | None = None
 
 
 class Indexer:
@@ -112,6 +117,7 @@ class Indexer:
         self.postings_snapshot_root = f"{root}/postings/snapshots"
         self.rejects_root = f"{root}/rejects"
         self.audit_root = f"{root}/audit"
+        self.responses_root = f"{root}/responses"
         self.initial_docs_path = f"{root}/initial/documents"
         self.initial_postings_path = f"{root}/initial/postings"
         self.log = MessageLog(spark, self.log_root)
@@ -242,20 +248,32 @@ class Indexer:
         delta = accepted.groupBy(*DOC_KEY).agg(F.count(F.lit(1)).alias("n"), F.max_by(winner, order).alias("w"))
         write_batch(delta, self.delta_root, batch_id)
         if self.cfg.keep_postings:
-            self._write_postings_delta(batch_id)
+            write_batch(self._postings_of(self._changed(batch_id)), self.postings_delta_root, batch_id)
+        if self.cfg.push:
+            self._push(batch_id)
         if self.cfg.compact_every and batch_id > 0 and batch_id % self.cfg.compact_every == 0:
             write_batch(self.state_as_of(batch_id, compacting=True), self.snapshot_root, batch_id)
             if self.cfg.keep_postings:
                 write_batch(self.postings_as_of(batch_id, compacting=True), self.postings_snapshot_root, batch_id)
 
-    def _write_postings_delta(self, batch_id: int) -> None:
-        """Postings of the documents whose winning message this batch changed."""
+    def _changed(self, batch_id: int) -> DataFrame:
+        """Documents, in state layout, whose winning message came with this batch."""
         delta = self.spark.read.schema(STATE_SCHEMA).parquet(batch_dir(self.spark, self.delta_root, batch_id))
         prior = self.state_as_of(batch_id - 1).join(delta.select(*DOC_KEY), list(DOC_KEY), "left_semi")
-        beats = delta.alias("d").join(prior.alias("p"), list(DOC_KEY), "left").where(
+        return delta.alias("d").join(prior.alias("p"), list(DOC_KEY), "left").where(
             F.col("p.w").isNull() | (_order_of("d.w") > _order_of("p.w"))
         ).select(*DOC_KEY, F.col("d.n").alias("n"), F.col("d.w").alias("w"))
-        write_batch(self._postings_of(beats), self.postings_delta_root, batch_id)
+
+    def _push(self, batch_id: int) -> None:
+        """Send the changed documents once, as the responses are written; fail on any that was refused."""
+        docs = self._changed(batch_id).select(*DOC_KEY, F.col("w.source").alias("source"))
+        sent = push_documents(docs, self.cfg.push.base_url, transport=self.cfg.push.transport)
+        path = write_batch(sent, self.responses_root, batch_id)
+        refused = self.spark.read.parquet(path).where(~F.col("status").between(200, 299))
+        first = refused.select("uri", "status", "body").first()
+        if first is not None:
+            raise RuntimeError(f"batch {batch_id}: {refused.count()} documents not delivered, "
+                               f"such as {first['uri']}: {first['status']} {first['body']}")
 
     # results -------------------------------------------------------------
     def _last(self) -> int:
@@ -279,6 +297,13 @@ class Indexer:
             return self.spark.createDataFrame([], "topic string, partition int, offset long, source string, reason string")
         return rej.dropDuplicates(list(MESSAGE_KEY)).select(*MESSAGE_KEY, "source", "reason")
 
+    def responses(self) -> DataFrame:
+        """The endpoint's responses, with the batch that sent each document."""
+        sent = read_batches(self.spark, self.responses_root)
+        if sent is None:
+            return self.spark.createDataFrame([], f"{RESULT_SCHEMA}, batch_id int")
+        return sent
+
     def audit(self) -> DataFrame:
         a = read_batches(self.spark, self.audit_root)
         if a is None:

@@ -6,83 +6,41 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from streamdex.operators.messages import MESSAGE_KEY, decode_payloads, distinct_messages
 from streamdex.operators.monitoring import utc_day
 from streamdex.operators.routing import with_outcome
-from streamdex.streaming.batches import batch_dir, latest_batch, read_batches, write_batch
+from streamdex.streaming import runner
+from streamdex.streaming.batches import batch_dir, latest_batch, write_batch
 from streamdex.streaming.message_log import MessageLog
 
 
-class WatermarkedWindowCounts:
-    """``foreachBatch`` function: tumbling-window counts finalised by a watermark.
+WINDOW_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, messages long"
+STATEFUL_CHAINS = "spark.sql.streaming.statefulOperator.allowMultiple"
 
-    For batch k the watermark is ``W_k = (greatest event time of batches before
-    k) - delay`` (none for the first batch). A row whose window ends at or
-    before ``W_k`` is dropped: that window is final. After the batch the
-    watermark moves to the greatest event time so far minus ``delay``, and every
-    open window ending at or before it is appended to the output exactly once.
 
-    Spark's built-in windowed aggregation applies, since Spark 3.4, the previous
-    batch's watermark to late rows, one batch more lenient than this rule, so
-    the rule is kept here with explicit state: the open windows and the greatest
-    event time, written per batch id (replay-safe, bounded by the open windows).
-    """
-
-    def __init__(self, root: str, size: str = "10 minutes", delay: str = "10 minutes", ts: str = "timestamp"):
-        self.root = root.rstrip("/")
-        self.size = size
-        self.delay = delay
-        self.ts = ts
+def start_window_counts(messages: DataFrame, out: str, checkpoint: str, *, size: str = "10 minutes",
+                        delay: str = "10 minutes", trigger: str | None = "5 seconds",
+                        available_now: bool = False) -> StreamingQuery:
+    """Append each tumbling window's message count to ``out`` once the watermark passes its end.
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = latest_batch(spark, f"{self.root}/state", before=batch_id)
-        if prev is not None:
-            meta = spark.read.parquet(batch_dir(spark, f"{self.root}/meta", prev)).first()
-            prev_max = meta["max_ts"]
-            open_windows = spark.read.parquet(batch_dir(spark, f"{self.root}/state", prev))
-        else:
-            prev_max = None
-            open_windows = None
-        rows = distinct_messages(batch) if "offset" in batch.columns else batch
-        w = F.window(F.col(self.ts), self.size)
-        counted = rows.select(w.start.alias("window_start"), w.end.alias("window_end"), F.col(self.ts).alias("_ts"))
-        if prev_max is not None:
-            wm = F.lit(prev_max) - F.expr(f"INTERVAL {self.delay}")
-            counted = counted.where(F.col("window_end") > wm)
-        counted = counted.persist()
-        try:
-            batch_max = counted.agg(F.max("_ts")).first()[0]
-            delta = counted.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("messages"))
-            if open_windows is not None:
-                delta = open_windows.unionByName(delta).groupBy("window_start", "window_end").agg(
-                    F.sum("messages").alias("messages")
-                )
-            new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-            delta = delta.persist()
-            try:
-                if new_max is not None:
-                    wm_next = F.lit(new_max) - F.expr(f"INTERVAL {self.delay}")
-                    final = delta.where(F.col("window_end") <= wm_next)
-                    still_open = delta.where(F.col("window_end") > wm_next)
-                else:
-                    final = delta.where(F.lit(False))
-                    still_open = delta
-                write_batch(final, f"{self.root}/out", batch_id)
-                write_batch(still_open, f"{self.root}/state", batch_id)
-                write_batch(spark.createDataFrame([(new_max,)], "max_ts timestamp"), f"{self.root}/meta", batch_id)
-            finally:
-                delta.unpersist()
-        finally:
-            counted.unpersist()
-
-    def windows(self, spark) -> DataFrame:
-        """Every finalised window, each once."""
-        out = read_batches(spark, f"{self.root}/out")
-        if out is None:
-            return spark.createDataFrame([], "window_start timestamp, window_end timestamp, messages long")
-        return out.select("window_start", "window_end", F.col("messages").cast("long"))
+    A message whose window ended at or before the greatest earlier event time
+    minus ``delay`` is dropped. Spark allows late rows one batch more where a
+    query may chain stateful operators; this query has one, so that is turned
+    off for it (the checkpoint keeps the choice for restarts).
+    """
+    window = F.window("timestamp", size)
+    counts = messages.withWatermark("timestamp", delay).groupBy(window.alias("w")).agg(F.count(F.lit(1)).alias("messages"))
+    rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages")
+    conf = messages.sparkSession.conf
+    before = conf.get(STATEFUL_CHAINS)
+    conf.set(STATEFUL_CHAINS, "false")
+    try:
+        return runner.start(rows.writeStream.format("parquet").option("path", out), checkpoint, trigger=trigger,
+                            available_now=available_now)
+    finally:
+        conf.set(STATEFUL_CHAINS, before)
 
 
 class OutcomesPerHour:
