@@ -61,6 +61,30 @@ def write_results(accepted: DataFrame, order: Sequence[str] = DEFAULT_ORDER) ->
     )
 
 
+def document_versions(accepted: DataFrame, order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+    """Every accepted message as a numbered version of its document."""
+    return rank_within(accepted.select(*DOC_KEY, *order, *RECORD_COLUMNS, "source"), list(DOC_KEY), list(order),
+                       out="version")
+
+
+def document_history(versions: DataFrame) -> DataFrame:
+    """Versions with their period of validity and the fields each changed.
+
+    Neighbours are joined on document and version, so the versions of a hot
+    document are spread over tasks; ``versions`` should be a written table.
+    """
+    key = [*DOC_KEY, "version"]
+    before = versions.select(*DOC_KEY, (F.col("version") + 1).alias("version"),
+                             *[F.col(c).alias(f"_{c}") for c in RECORD_COLUMNS])
+    after = versions.select(*DOC_KEY, (F.col("version") - 1).alias("version"), F.col("timestamp").alias("valid_to"))
+    names = {"security_type": "securityType"}
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(names.get(c, c))) for c in RECORD_COLUMNS]))
+    return versions.join(before, key, "left").join(after, key, "left").select(
+        *DOC_KEY, F.col("version").cast("long").alias("version"), F.col("timestamp").alias("valid_from"), "valid_to",
+        *RECORD_COLUMNS, changed.alias("changed_fields"), "source")
+
+
 def encode_documents(docs: DataFrame) -> DataFrame:
     """Each document as compact JSON in the security field order, nulls left out."""
     return docs.select(

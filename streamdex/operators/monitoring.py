@@ -6,6 +6,8 @@ per-partition scans go through :mod:`streamdex.operators.sequence`.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from streamdex.operators.sequence import running_max_before, top_k_per_group
 from streamdex.schemas import SECURITY_FIELDS
 
 _MICROS_PER_DAY = 86_400_000_000
+SKETCH_ITEMS = 12_000
 
 
 def utc_day(ts: Column) -> Column:
@@ -103,15 +106,16 @@ def field_inventory(decoded: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(decoded_ok: DataFrame, report_share: float = 0.0075) -> DataFrame:
-    """Ids with at least ``report_share`` of the ok messages, with their counts.
+    """Ids with about ``report_share`` of the ok messages or more, with approximate counts.
 
-    One aggregation pass: a rollup yields the per-id counts and the grand total
-    together; the total enters the filter as a scalar subquery over that result.
+    One pass: every task keeps a frequent-items sketch and a total, and these are
+    merged. The sketch's error stays under 0.03 % of all messages.
     """
-    rolled = decoded_ok.rollup("id").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
-    total = rolled.where(F.col("_g") == 1).select("n").scalar()
-    per_id = rolled.where(F.col("_g") == 0)
-    return per_id.where(F.col("n") >= total * F.lit(report_share)).select("id", F.col("n").alias("est_messages"))
+    most = math.ceil(2 / report_share)
+    sketch = F.expr(f"approx_top_k(id, {most}, {SKETCH_ITEMS})")
+    found = decoded_ok.agg(sketch.alias("_top"), F.count(F.lit(1)).alias("_all")).select("_all", F.inline("_top"))
+    return found.where(F.col("count") >= F.col("_all") * F.lit(report_share)).select(
+        F.col("item").alias("id"), F.col("count").alias("est_messages"))
 
 
 def distinct_per_day(decoded_ok: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -191,6 +195,22 @@ def window_counts(decoded: DataFrame, size: str, slide: str | None = None, by: t
     )
 
 
+def rejects_by_producer_time(rejects: DataFrame, messages: DataFrame, late: DataFrame) -> DataFrame:
+    """Rejected messages, and the late ones of them, per UTC hour, timestamp type and reason."""
+    key = ["topic", "partition", "offset"]
+    hour = F.timestamp_micros((F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)) * 3_600_000_000).cast("long"))
+    rows = rejects.select(*key, "reason").join(messages.select(*key, "timestamp", "timestampType"), key) \
+        .join(late.select(*key, F.lit(True).alias("_late")), key, "left")
+    return rows.groupBy(hour.alias("hour"), F.col("timestampType").alias("timestamp_type"), "reason").agg(
+        F.count(F.lit(1)).alias("rejects"), F.count("_late").alias("late_rejects"))
+
+
+def refused_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Search requests whose index the catalog marks closed."""
+    closed = catalog.where(F.col("status") == "close").select("index_name")
+    return requests.join(closed, "index_name", "left_semi")
+
+
 def route_counts(outcomes: DataFrame) -> DataFrame:
     """Per security type: messages, indexed, rejected and distinct indexed documents."""
     indexed = F.col("outcome") == "indexed"

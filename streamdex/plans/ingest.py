@@ -70,6 +70,12 @@ def write_results_job(spark: SparkSession, folder: str) -> DataFrame:
     return docs_ops.write_results(accepted(spark, folder))
 
 
+def document_history_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every version of every document with its period of validity; written as the history table."""
+    versions = write_table(docs_ops.document_versions(accepted(spark, folder)), fresh_path(spark, "document-versions"))
+    return write_table(docs_ops.document_history(versions), path or fresh_path(spark, "document-history"))
+
+
 def encode_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current documents as compact JSON records."""
     return docs_ops.encode_documents(current_documents(spark, folder))

@@ -77,7 +77,33 @@ def reject_rate_per_hour_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reject_trend_by_producer_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject reasons per hour, apart for producer and broker timestamps, to tell who is late."""
+    feed = distinct_messages(ingest.messages(spark, folder))
+    rejects = ingest.outcomes(spark, folder).where("outcome != 'indexed'").withColumnRenamed("outcome", "reason")
+    return mon.rejects_by_producer_time(rejects, feed, mon.late_messages(feed))
+
+
+def request_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Both request logs as one table, with the log's name in ``log``."""
+    logs = [read_table(spark, folder, name).withColumn("log", F.lit(name)) for name in ("search_requests", "desk_requests")]
+    return logs[0].unionByName(logs[1], allowMissingColumns=True)
+
+
+def closed_index_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that an index refuses because it is closed."""
+    refused = mon.refused_requests(request_logs(spark, folder), read_table(spark, folder, "index_catalog"))
+    return refused.select("log", "request_id", "received_at", "index_name", "kind")
+
+
 # Expected results stated in SQL (DuckDB) over the same tables, for tests.
+CLOSED_INDEX_REQUESTS_SQL = """
+SELECT log, request_id, received_at, index_name, kind
+FROM (SELECT 'search_requests' AS log, request_id, received_at, index_name, kind FROM search_requests
+      UNION ALL SELECT 'desk_requests', request_id, received_at, index_name, kind FROM desk_requests)
+WHERE index_name IN (SELECT index_name FROM index_catalog WHERE status = 'close')
+"""
+
 DELIVERY_REPORT_SQL = """
 WITH m AS (
   SELECT topic, "partition", "offset", count(*) AS copies, min("timestamp") AS tmin, max("timestamp") AS tmax

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamdex.operators import search as S
+from streamdex.operators.batch_search import regexp_hits, search_requests
+from streamdex.operators.postings import analyze_fields, term_postings
 from streamdex.operators.sequence import rank_within
 from streamdex.plans.indexes import snapshot
+from streamdex.plans.reports import request_logs
+from streamdex.sources.tables import read_table
 
 SCORE_DECIMALS = 6
 
@@ -118,34 +122,23 @@ def paged_search_job(spark, folder, field: str = "currency", text: str = "usd",
     return page(hits, start, size)
 
 
-# Pages ending deeper than this are cut from a distributed global rank instead
-# of a per-task top-k, which would hold that many rows in every task.
-TOP_K_LIMIT = 100_000
-
-
 def page(hits: DataFrame, start: int, size: int) -> DataFrame:
-    """Rows ranked start+1 .. start+size by rounded score desc, index_name, doc_id.
-
-    A top-k (``TakeOrderedAndProject``) keeps start+size rows per task and the
-    rank is assigned within that bounded page; deep pages use a range-partitioned
-    global rank.
-    """
+    """Rows ranked start+1 .. start+size by rounded score desc, index_name, doc_id; only the page is numbered."""
     order = [F.round("score", SCORE_DECIMALS).desc_nulls_last(), F.col("index_name").asc(), F.col("doc_id").asc()]
-    if size <= 0:
-        return hits.select(F.lit(0).alias("rank"), "index_name", "doc_id", "score").where(F.lit(False))
-    if start + size > TOP_K_LIMIT:
-        ranked = rank_within(hits, [], order, out="rank")
-        return ranked.where((F.col("rank") > start) & (F.col("rank") <= start + size)).select(
-            F.col("rank").cast("int").alias("rank"), "index_name", "doc_id", "score")
-    top = hits.orderBy(*order).limit(start + size)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.where(F.col("rank") > start).select(F.col("rank").cast("int").alias("rank"), "index_name",
-                                                        "doc_id", "score")
+    rows = hits.orderBy(*order).offset(start).limit(max(size, 0))
+    rank = F.row_number().over(Window.orderBy(*order)) + F.lit(start)
+    return rows.select(rank.alias("rank"), "index_name", "doc_id", "score")
+
+
+def regexp_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents found by each regular-expression request of both request logs."""
+    requests = request_logs(spark, folder).where("kind = 'regexp'").select(
+        F.struct("log", "request_id").alias("request_id"), F.col("index_name").alias("target"), "query",
+        F.explode("fields").alias("field"))
+    hits = regexp_hits(requests, term_postings(analyze_fields(snapshot(spark, folder))))
+    return hits.select("request_id.*", "index_name", "doc_id")
 
 
 def batch_search_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every request of the search request log answered against the current indexes."""
-    from streamdex.operators.batch_search import search_requests
-    from streamdex.sources.tables import read_table
-
     return search_requests(read_table(spark, folder, "search_requests"), snapshot(spark, folder))

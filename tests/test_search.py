@@ -92,11 +92,8 @@ def test_value_field_and_paging(demo):
     assert page(res, 0, 0).count() == 0
 
 
-def test_deep_pages_use_the_global_rank(demo, monkeypatch):
-    from streamdex.plans import searches
-
+def test_pages_are_slices_of_one_ranking(demo):
     res = S.search(demo, S.Match("currency", "usd"), S.INDEX_SPEC)
-    shallow = [(r.rank, r.doc_id) for r in page(res, 20, 15).collect()]
-    monkeypatch.setattr(searches, "TOP_K_LIMIT", 10)
-    deep = [(r.rank, r.doc_id) for r in searches.page(res, 20, 15).collect()]
-    assert sorted(shallow) == sorted(deep) and [r for r, _ in sorted(deep)] == list(range(21, 36))
+    full = {r.rank: r.doc_id for r in page(res, 0, 1000).collect()}
+    assert sorted(full) == list(range(1, len(full) + 1))
+    assert {r.rank: r.doc_id for r in page(res, 20, 15).collect()} == {k: full[k] for k in range(21, 36)}
