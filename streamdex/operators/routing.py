@@ -9,27 +9,6 @@ from pyspark.sql import functions as F
 
 from streamdex.schemas import DEFAULT_INDEX_ROUTES
 
-# Route tables are configuration. Up to this many rows they are inlined into the
-# plan as a map literal; a larger table is joined instead.
-MAX_INLINE_ROUTES = 10_000
-
-
-def routes_from_table(type_routes: DataFrame, target: str = "index_name") -> dict[str, str] | None:
-    """``security_type -> target`` for rows with a non-null target.
-
-    Returns None when the table has more than :data:`MAX_INLINE_ROUTES` rows,
-    in which case callers join the table instead of inlining it.
-    """
-    rows = (
-        type_routes.where(F.col(target).isNotNull() & F.col("security_type").isNotNull())
-        .select("security_type", target)
-        .limit(MAX_INLINE_ROUTES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_INLINE_ROUTES:
-        return None
-    return {r["security_type"]: r[target] for r in rows}
-
 
 def _route_column(routes: Mapping[str, str], on: Column) -> Column:
     if not routes:
@@ -47,18 +26,10 @@ def assign_route(decoded: DataFrame, routes: Mapping[str, str] | DataFrame | Non
     if routes is None:
         routes = DEFAULT_INDEX_ROUTES
     if isinstance(routes, DataFrame):
-        inline = routes_from_table(routes, target)
-        if inline is None:
-            table = routes.where(F.col(target).isNotNull()).select(
-                F.col("security_type").alias("_route_type"), F.col(target).alias("_route_target")
-            )
-            joined = decoded.join(
-                table,
-                (decoded["security_type"] == table["_route_type"]) & (decoded["status"] == F.lit("ok")),
-                "left",
-            )
-            return joined.withColumn(out, F.col("_route_target")).drop("_route_type", "_route_target")
-        routes = inline
+        # One target per type, so that a repeated route never doubles a message.
+        table = routes.groupBy(F.col("security_type").alias("_route_type")).agg(F.max(target).alias(out))
+        matches = (F.col("security_type") == F.col("_route_type")) & (F.col("status") == "ok")
+        return decoded.join(table, matches, "left").drop("_route_type")
     route = _route_column(routes, F.col("security_type"))
     return decoded.withColumn(out, F.when(F.col("status") == "ok", route))
 
