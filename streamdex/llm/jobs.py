@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from streamdex.llm import (
     decontamination,
     exact_dedup,
-    line_dedup,
     near_dedup,
     packing,
+    passage_dedup,
     quality,
     token_counts,
     toxicity,
@@ -75,9 +75,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without later copies of repeated line runs, and which lines were deleted."""
+    """Every document without later copies of repeated passages, and which words were deleted."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return line_dedup.delete_repeated_lines(documents)
+    return passage_dedup.delete_repeated_passages(documents)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,17 +82,17 @@ def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
     return forward.unionByName(backward).where("length > 0").distinct()
 
 
-def _merged(runs: DataFrame) -> DataFrame:
-    """Overlapping or touching runs of a document joined into one."""
-    ordered = Window.partitionBy("doc_id", "text_hash").orderBy("line", "length")
-    end = F.col("line") + F.col("length")
+def merged_runs(runs: DataFrame, unit: str = "line") -> DataFrame:
+    """Overlapping or touching runs of a document joined into one; ``unit`` names the column of their first place."""
+    ordered = Window.partitionBy("doc_id", "text_hash").orderBy(unit, "length")
+    end = F.col(unit) + F.col("length")
     reach = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.withColumn("new", F.when(F.col("line") > reach, 1).otherwise(0))
+        runs.withColumn("new", F.when(F.col(unit) > reach, 1).otherwise(0))
         .withColumn("number", F.sum("new").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy("doc_id", "text_hash", "number")
-        .agg(F.min("line").alias("line"), F.max(end).alias("end"))
-        .select(*PLACE, (F.col("end") - F.col("line")).alias("length"))
+        .agg(F.min(unit).alias(unit), F.max(end).alias("end"))
+        .select("doc_id", "text_hash", unit, (F.col("end") - F.col(unit)).alias("length"))
     )
 
 
@@ -127,7 +127,7 @@ def later_copies(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     place = F.struct(*PLACE)
     first = named.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = named.join(first, interval).where(place != F.col("first")).select(*PLACE, "length")
-    return _merged(copies)
+    return merged_runs(copies)
 
 
 def delete_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
