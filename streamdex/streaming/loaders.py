@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -116,15 +116,33 @@ def published_rows(spark: SparkSession, folder: str) -> DataFrame:
 # Landing files ------------------------------------------------------------
 
 def read_landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files arriving under ``folder`` (recursively), one row per whole file with its path."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    """Files arriving under ``folder`` (recursively), one row per line with its file's path and block.
+
+    Large files are split into blocks, which different tasks read.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("_text"))
+    return reader.load(folder).select(F.col("_metadata.file_path").alias("_path"),
+                                      F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("_line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Adds line_number, from 1 in each file, to the rows of a landing batch.
+
+    A task reads a block's lines in order, so only the blocks' line counts have to be summed up.
+    ``lines`` has to come straight from the files and to keep its partitions when it is read twice.
+    """
+    placed = lines.withColumn("_at", F.monotonically_increasing_id())
+    blocks = placed.groupBy("_path", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_count"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_count").over(earlier), F.lit(0))).drop("_count")
+    return placed.join(blocks, ["_path", "_block"]).select(
+        "_path", "_line", (F.col("_at") - F.col("_first") + F.col("_before") + 1).alias("line_number"))
 
 
 def landing_lines(files: DataFrame, root: str) -> DataFrame:
-    """Numbered lines of whole files, cleaned and selected for loading.
+    """Numbered lines of landed files, cleaned and selected for loading.
 
     ``file_name`` is the path below ``root``. Each line loses one leading byte
     order mark and its trailing carriage returns; lines then blank or starting
@@ -136,10 +154,10 @@ def landing_lines(files: DataFrame, root: str) -> DataFrame:
     uri = F.regexp_replace(F.col("_path"), r"^file:(//)?", "")
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     name = F.substring(path, len(root_path) + 1, 1 << 30)
-    lines = files.select(name.alias("file_name"), F.posexplode(F.split(F.col("_text"), "\n", -1)).alias("_i", "_line"))
-    cleaned = F.regexp_replace(F.regexp_replace(F.col("_line"), r"^\x{FEFF}", ""), r"\r+$", "")
-    out = lines.select(
-        "file_name", (F.col("_i") + 1).cast("long").alias("line_number"), cleaned.alias("line")
+    # The text source has already taken the mark off a file's first line.
+    unmarked = F.when(F.col("line_number") == 1, F.col("_line")).otherwise(F.regexp_replace("_line", r"^\x{FEFF}", ""))
+    out = number_lines(files).select(
+        name.alias("file_name"), "line_number", F.regexp_replace(unmarked, r"\r+$", "").alias("line")
     )
     keep = ~F.regexp_like(F.col("line"), F.lit(r"(?U)^\s*$")) & ~F.col("line").startswith("#")
     return out.where(keep)

@@ -50,3 +50,31 @@ def test_landing_loader_names_files_below_an_encoded_root(spark, tmp_path):
     runner.drain(runner.start(stream.writeStream.foreachBatch(loader), str(tmp_path / "ck"), available_now=True))
     rows = {(r.file_name, r.line_number): r.status for r in loader.table(spark, "records").collect()}
     assert rows == {("/dt=1/f 1+2.jsonl", 1): "ok", ("/dt=1/f 1+2.jsonl", 4): "malformed_json"}
+
+
+def test_landing_loader_splits_a_large_file_and_numbers_its_lines(spark, tmp_path):
+    from streamdex.streaming import loaders, runner
+
+    root, out, tasks = tmp_path / "landing", str(tmp_path / "out"), []
+    root.mkdir()
+    # Records made up for the test; every seventh line is blank.
+    lines = ["" if n % 7 == 0 else f'{{"id":"A{n}","securityType":"equity","value":{n}}}' for n in range(1, 501)]
+    (root / "large.jsonl").write_text("\n".join(lines), encoding="utf-8")
+    (root / "small.jsonl").write_text(lines[0], encoding="utf-8")
+    loader = loaders.LandingLoader(str(root), out)
+
+    def load(batch, batch_id):
+        tasks.append(batch.rdd.getNumPartitions())
+        loader(batch, batch_id)
+
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4000")
+    try:
+        stream = loaders.read_landing_stream(spark, str(root))
+        runner.drain(runner.start(stream.writeStream.foreachBatch(load), str(tmp_path / "ck"), available_now=True))
+    finally:
+        spark.conf.set(setting, before)
+    rows = {(r.file_name, r.line_number): r.id for r in loader.table(spark, "records").collect()}
+    assert rows == {("/large.jsonl", n): f"A{n}" for n in range(1, 501) if n % 7} | {("/small.jsonl", 1): "A1"}
+    assert max(tasks) > 2
