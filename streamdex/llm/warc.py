@@ -64,10 +64,13 @@ def with_first_copies(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame
     revisits = (
         digests.join(first.where("n > 1"), ["payload_digest", "size"])
         .where("page_id <> refers_to")
-        .select("page_id", "refers_to")
+        .select("page_id", "payload_digest", "size", "refers_to")
         .distinct()
     )
-    return pages.select("page_id", "url", payload.alias("html")).join(revisits, "page_id", "left")
+    # A page id may occur with several payloads, of which only some are copies.
+    rows = pages.select("page_id", "url", payload.alias("html"), payload_digest(payload).alias("payload_digest"),
+                        F.octet_length(payload).alias("size"))
+    return rows.join(revisits, ["page_id", "payload_digest", "size"], "left").select("page_id", "url", "html", "refers_to")
 
 
 def _record(page_id: int | None, url: str | None, html: str, refers_to: int | None, date: str) -> tuple[bytes, str, int]:

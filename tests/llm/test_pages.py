@@ -47,3 +47,10 @@ def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
     assert (found[8]["path"], found[8]["verdict"]) == ("/de/://y", "block")
     assert url_filter.train_url_model(labelled.where("label = 1")) is None
     assert {r["verdict"] for r in url_filter.judge_urls(frame, [], None).collect()} == {"allow"}
+
+
+def test_page_id_with_two_payloads_keeps_both(spark, tmp_path):
+    rows = [(1, "http://a.example/", "copied"), (2, "http://b.example/", "copied"), (2, "http://b.example/", "only here")]
+    index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path))
+    found = {(r.page_id, r.record_type, r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_records(index).collect()}
+    assert found == {(1, "response", None, b"copied"), (2, "revisit", 1, None), (2, "response", None, b"only here")}
