@@ -16,7 +16,9 @@ from streamdex.llm import (
     near_dedup,
     packing,
     passage_dedup,
+    piece_encoding,
     quality,
+    ranked_search,
     token_counts,
     toxicity,
     warc,
@@ -88,3 +90,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class, group of near duplicates, number of links, and the classes linked to its own."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's ids and of the text decoded from them."""
+    file = tokenizer_file("piece_bpe_32k.model")
+    decoded = piece_encoding.decode_texts(piece_encoding.encode_texts(read_table(spark, folder, "documents"), file), file)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest-scoring documents for every benchmark item."""
+    return ranked_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
