@@ -27,7 +27,8 @@ DECODE_STATUSES = (
 
 # The parser stops after the first value of a text. A payload is therefore read
 # as the first element of an array that a marker object closes: anything but
-# one object in front of the marker breaks the array or changes its length.
+# one object in front of the marker breaks the array or changes its length. The
+# marker holds the payload's hash, so that no payload can bring its own.
 _END = "_end"
 
 # Every field is read as text: a JSON string gives its value, any other JSON
@@ -45,6 +46,16 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+# The parser rewrites numbers with a fraction or exponent (5.10 as 5.1). Where a
+# record field holds one, it is put into quotes first. The pattern walks over the
+# payload string by string and word by word, so it never matches inside a string,
+# and stops where the text is no JSON.
+_NAME = f"(?:{'|'.join(SECURITY_FIELDS)})"
+_FIELD = rf"""(?:{_NAME}|"{_NAME}"|'{_NAME}')\s*+:\s*+"""
+_SKIPPED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[\w$]++|[^"'\w$])"""
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NUMBER_FIELD = rf"(?s)\G((?:(?!{_FIELD}[-0-9]){_SKIPPED})*+{_FIELD})({_NUMBER})(?=\s*+[,}}])"
+
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
@@ -78,8 +89,7 @@ def decode_security(payload: Column) -> Column:
     number within int range. Over whole tables prefer :func:`decode_columns`,
     which parses each payload once.
     """
-    parsed = _parsed(payload)
-    return _decoded_struct(parsed, _blank(payload), _object_shaped(payload))
+    return _decoded_struct(_parsed(payload), _mark(payload), _blank(payload), _object_shaped(payload))
 
 
 def _object_shaped(text: Column) -> Column:
@@ -87,14 +97,19 @@ def _object_shaped(text: Column) -> Column:
     return F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & F.regexp_like(text, F.lit(r"\}[ \t\r\n]*$"))
 
 
+def _mark(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
+
+
 def _parsed(payload: Column) -> Column:
     """The payload's fields and the marker, as an array of two structs if the payload is one object."""
-    return F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":"1"}}]')), _RAW_ARRAY, JSON_OPTIONS)
+    kept = F.when(F.regexp_like(payload, F.lit(r"[0-9][.eE]|-0")), F.regexp_replace(payload, _NUMBER_FIELD, '$1"$2"')).otherwise(payload)
+    return F.from_json(F.concat(F.lit("["), kept, F.lit(f',{{"{_END}":"'), _mark(payload), F.lit('"}]')), _RAW_ARRAY, JSON_OPTIONS)
 
 
-def _decoded_struct(elements: Column, blank: Column, shaped: Column) -> Column:
+def _decoded_struct(elements: Column, mark: Column, blank: Column, shaped: Column) -> Column:
     parsed = F.get(elements, F.lit(0))
-    whole = (F.size(elements) == 2) & F.get(elements, F.lit(1))[_END].eqNullSafe(F.lit("1"))
+    whole = (F.size(elements) == 2) & F.get(elements, F.lit(1))[_END].eqNullSafe(mark)
     malformed = parsed.isNull() | ~F.coalesce(whole, F.lit(False)) | ~shaped
     value_ok, value = _valid_int(parsed["value"])
     bad_value = parsed["value"].isNotNull() & ~value_ok
@@ -137,10 +152,11 @@ def decode_columns(df: DataFrame, payload: str) -> DataFrame:
     src = F.col(payload)
     staged = df.withColumns({
         "_dec_json": _parsed(src),
+        "_dec_mark": _mark(src),
         "_dec_blank": _blank(src),
         "_dec_shaped": _object_shaped(src),
     })
-    rec = _decoded_struct(F.col("_dec_json"), F.col("_dec_blank"), F.col("_dec_shaped"))
+    rec = _decoded_struct(F.col("_dec_json"), F.col("_dec_mark"), F.col("_dec_blank"), F.col("_dec_shaped"))
     return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(rec)))
 
 

@@ -32,6 +32,16 @@ CASES = [
     (None, "empty_payload", None, None),
     ('{"id":"A","securityType":"equity","value":null}', "ok", "A", None),
     ('{"id":"A","securityType":"equity","value":"-12"}', "ok", "A", -12),
+    ('{"id":5.10,"securityType":"corp","value":1e2}', "ok", "5.10", 100),
+    ('{id : 1e2 , "note":"id: 7.50, \\"id\\":7.50,","securityType":"corp"}', "ok", "1e2", None),
+    ("{'note':'\"id\":7.50,','xid':2.50,'id':-0,'securityType':'corp'}", "ok", "-0", None),
+    ('{"id":12345678901234567890.123456789012345678901234567890,"securityType":"corp"}', "ok",
+     "12345678901234567890.123456789012345678901234567890", None),
+    ('{"id":1.2.3,"securityType":"corp"}', "malformed_json", None, None),
+    ('{"id":01.5,"securityType":"corp"}', "malformed_json", None, None),
+    ('{"id":"A","securityType":"corp","value":9.0000000000000000001}', "bad_value", "A", None),
+    ('{"id":1,"securityType":"e"},{"_end":"1"}],[{}', "malformed_json", None, None),
+    ('{"id":2.50,"securityType":"corp","note":"' + "long \\n text " * 20000 + '"}', "ok", "2.50", None),
 ]
 
 
