@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from streamdex.operators import search as S
 from streamdex.operators.batch_search import regexp_hits, search_requests
+from streamdex.functions.text import analyze
+from streamdex.operators.near_terms import near_terms
 from streamdex.operators.postings import analyze_fields, term_postings
+from streamdex.operators.saved_index import SavedIndex, best_hits, build_index, hit_totals
 from streamdex.operators.sequence import rank_within
 from streamdex.plans.indexes import snapshot
 from streamdex.plans.reports import request_logs
+from streamdex.plans.workspace import fresh_path, write_table
 from streamdex.sources.tables import read_table
 
 SCORE_DECIMALS = 6
@@ -142,3 +146,52 @@ def regexp_search_job(spark: SparkSession, folder: str) -> DataFrame:
 def batch_search_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every request of the search request log answered against the current indexes."""
     return search_requests(read_table(spark, folder, "search_requests"), snapshot(spark, folder))
+
+
+def saved_index(spark: SparkSession, folder: str, path: str | None = None) -> SavedIndex:
+    """The index of the current documents, saved under ``path``."""
+    return build_index(snapshot(spark, folder), path or fresh_path(spark, "search-index"))
+
+
+def indexed_paged_search_job(spark: SparkSession, folder: str, fields: Sequence[str] = ("currency",), text: str = "usd",
+                             start: int = 0, size: int = 10, operator: str = "or", indexes: Sequence[str] | None = None,
+                             index: SavedIndex | None = None) -> DataFrame:
+    """One page of match hits from a saved index, which is built first unless given."""
+    index = index or saved_index(spark, folder)
+    return page(best_hits(index, fields, text, start + size, operator, indexes), start, size)
+
+
+def search_hit_totals_job(spark: SparkSession, folder: str, index: SavedIndex | None = None) -> DataFrame:
+    """How many documents every request of the search request log finds, from a saved index."""
+    return hit_totals(index or saved_index(spark, folder), read_table(spark, folder, "search_requests"))
+
+
+def ranked_hits_export_job(spark: SparkSession, folder: str, field: str = "currency", text: str = "usd", size: int = 10,
+                           indexes: Sequence[str] | None = None, path: str | None = None) -> DataFrame:
+    """All match hits as numbered pages of ``size`` hits, written in the order of their rank.
+
+    Each file holds a run of pages, so a filter on ``page`` reads only the row groups around it.
+    """
+    hits = run(spark, folder, S.Match(field, text, "or"), indexes)
+    ranked = rank_within(hits, [], [F.round("score", SCORE_DECIMALS).desc(), "index_name", "doc_id"], out="rank")
+    pages = ranked.select("rank", (F.floor((F.col("rank") - 1) / size) + 1).alias("page"), "index_name", "doc_id", "score")
+    out = path or fresh_path(spark, "ranked-hits")
+    pages.orderBy("rank").write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+ANALYZED_KINDS = ("match", "multi_match", "match_phrase", "fuzzy", "query_string")
+
+
+def search_term_suggestions_job(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """The closest stored term for every searched term that no document holds."""
+    requests = read_table(spark, folder, "search_requests").where(F.col("kind").isin(*ANALYZED_KINDS))
+    searched = requests.select(F.explode(F.array_distinct(analyze("query"))).alias("term")).groupBy("term").agg(F.count("*").alias("requests"))
+    held = write_table(analyze_fields(snapshot(spark, folder)).select("index_name", "doc_id", F.explode("terms").alias("term")).distinct()
+                       .groupBy("term").agg(F.count("*").alias("documents")), fresh_path(spark, "terms"))
+    missing = write_table(searched.join(held, "term", "left_anti"), fresh_path(spark, "unknown-terms"))
+    near = near_terms(missing.withColumnRenamed("term", "query"), held, max_edits).join(held, "term")
+    best = near.groupBy("query").agg(F.min(F.struct("distance", -F.col("documents"), "term")).alias("best"))
+    return missing.join(best.withColumnRenamed("query", "term"), "term", "left").select(
+        "term", "requests", F.col("best.term").alias("suggestion"), F.col("best.distance").alias("distance"),
+        (-F.col("best.col2")).alias("documents"))
