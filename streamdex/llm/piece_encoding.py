@@ -19,9 +19,11 @@ from __future__ import annotations
 
 import re
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,9 @@ from streamdex.llm.batches import slices_by_bytes
 
 BATCH_BYTES = 4 << 20
 KEPT_WORDS = 500_000
+SHORT = 64
+SHIFT, PLACES = 24, 40  # bits of a piece's id, and of a symbol's place in a word
+NEVER, GONE = 1 << 20, -(1 << 23)
 BLANK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 _ESCAPED = re.compile("[\udc80-\udcff]")
@@ -58,46 +63,102 @@ class PieceEncoder:
         plain = [i for i in ids if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
         if any(BLANK in pieces[i].lstrip(BLANK) for i in plain):
             raise ValueError("Pieces of this model reach over blanks, so words cannot be encoded one by one")
-        self.cost = {pieces[i]: -library.get_score(i) for i in plain}
         self.id = {pieces[i]: i for i in plain}
         self.byte_ids = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        place = {score: i for i, score in enumerate(sorted({library.get_score(i) for i in plain}, reverse=True))}
+        # For every two pieces that make up a third, by their joined ids: the third's id and where its score ranks.
+        self.merged, self.rank = {}, {}
+        for piece, i in self.id.items():
+            for cut in range(1, len(piece)):
+                left, right = self.id.get(piece[:cut]), self.id.get(piece[cut:])
+                if left is not None and right is not None:
+                    self.merged[left << SHIFT | right] = i
+                    self.rank[left << SHIFT | right] = place[library.get_score(i)]
+        self.pair_keys = np.array(sorted(self.rank))
+        self.pair_ranks, self.pair_pieces = (np.array([table[key] for key in self.pair_keys.tolist()]) for table in (self.rank, self.merged))
+        self.symbols = -1 - np.arange(0x110000, dtype=np.int32)
+        for piece, i in self.id.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = i
         self.known: dict[str, bytes] = {}
 
-    def merge(self, symbols: list[str]) -> list[str]:
-        """``symbols`` with adjacent pairs merged in the order of the agenda."""
-        cost = self.cost.get
+    def pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where the pair table has each two symbols, -1 where they make no piece."""
+        keys = left << SHIFT | right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), at, -1)
+
+    def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The merged symbols of many words and each one's end: in each round every word's agenda gives its top pair."""
+        symbols = np.frombuffer((BLANK + BLANK.join(words)).encode("utf-32-le"), np.int32)
+        symbols = self.symbols[symbols].astype(np.int64)
+        word = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
+        pair = np.append(np.where(word[1:] == word[:-1], self.pairs(symbols[:-1], symbols[1:]), -1), -1)
+        done = []
+        while len(word):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            agenda = np.where(pair >= 0, self.pair_ranks[pair], NEVER) << PLACES | np.arange(len(word))
+            top = np.minimum.reduceat(agenda, starts)
+            open_words = top >> PLACES < NEVER
+            kept = np.repeat(open_words, np.diff(starts, append=len(word)))
+            done.append((word[~kept], symbols[~kept]))
+            left = top[open_words] & (1 << PLACES) - 1
+            symbols[left] = self.pair_pieces[pair[left]]
+            kept[left + 1] = False
+            left = (np.cumsum(kept) - 1)[left]
+            word, symbols, pair = word[kept], symbols[kept], pair[kept]
+            for first in (left, left[left > 0] - 1):
+                second = np.minimum(first + 1, len(word) - 1)
+                pair[first] = np.where((word[first] == word[second]) & (first < second), self.pairs(symbols[first], symbols[second]), -1)
+        word, symbols = map(np.concatenate, zip(*done))
+        order = np.argsort(word, kind="stable")
+        return symbols[order], np.cumsum(np.bincount(word))
+
+    def merge_long(self, symbols: list[int]) -> list[int]:
+        """``symbols`` with adjacent pairs merged in the order of the agenda, a heap; those below 0 merge with nothing."""
+        rank, merged = self.rank.get, self.merged
         end = len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         agenda = []
         for left in range(end - 1):
-            piece = symbols[left] + symbols[left + 1]
-            if (price := cost(piece)) is not None:
-                agenda.append((price, left, piece))
+            if (place := rank(symbols[left] << SHIFT | symbols[left + 1])) is not None:
+                agenda.append(place << PLACES | left)
         heapify(agenda)
         while agenda:
-            _, left, piece = heappop(agenda)
+            top = heappop(agenda)
+            left = top & (1 << PLACES) - 1
             right = after[left]
-            if right == end or not symbols[left] or symbols[left] + symbols[right] != piece:
+            if right == end or symbols[left] == GONE:
+                continue
+            pair = symbols[left] << SHIFT | symbols[right]
+            if rank(pair) != top >> PLACES:
                 continue  # one of the two has been merged with another neighbour
-            symbols[left], symbols[right] = piece, ""
+            symbols[left] = piece = merged[pair]
+            symbols[right] = GONE
             after[left] = following = after[right]
             if following < end:
                 before[following] = left
-                pair = piece + symbols[following]
-                if (price := cost(pair)) is not None:
-                    heappush(agenda, (price, left, pair))
-            if (previous := before[left]) >= 0:
-                pair = symbols[previous] + piece
-                if (price := cost(pair)) is not None:
-                    heappush(agenda, (price, previous, pair))
-        return [symbol for symbol in symbols if symbol]
+                if (place := rank(piece << SHIFT | symbols[following])) is not None:
+                    heappush(agenda, place << PLACES | left)
+            if (previous := before[left]) >= 0 and (place := rank(symbols[previous] << SHIFT | piece)) is not None:
+                heappush(agenda, place << PLACES | previous)
+        return [symbol for symbol in symbols if symbol != GONE]
 
     def encode_word(self, word: str) -> list[int]:
-        ids = []
-        for symbol in self.merge(list(BLANK + word)):
-            known = self.id.get(symbol)
-            ids.extend([known] if known is not None else [self.byte_ids[b] for b in symbol.encode()])
-        return ids
+        symbols = self.merge_long(self.symbols[[ord(c) for c in BLANK + word]].tolist())
+        return [i for symbol in symbols for i in ([symbol] if symbol >= 0 else [self.byte_ids[b] for b in chr(-1 - symbol).encode()])]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as 32-bit numbers."""
+        symbols, ends = self.merge_words(words)
+        single = (symbols < 0) & (symbols >= -128)
+        symbols[single] = np.array(self.byte_ids)[-1 - symbols[single]]
+        several = set(np.searchsorted(ends, np.flatnonzero(symbols < 0), side="right").tolist())  # words with longer characters
+        ids = symbols.astype(np.int32).tobytes()
+        found = [ids[4 * a:4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        for i in several:
+            found[i] = array("i", self.encode_word(words[i])).tobytes()
+        return found
 
     def learn(self, words: set[str]) -> None:
         """Encode the words not met yet and compare them with the library."""
@@ -105,11 +166,16 @@ class PieceEncoder:
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
             new = list(words)
-        found = [self.encode_word(word) for word in new]
-        for word, ids, expected in zip(new, found, self.library.encode(new, num_threads=1)):
-            if ids != (expected or [self.id[BLANK]]):
-                raise ValueError(f"The library encodes {word!r} as {expected}, the agenda as {ids}")
-            self.known[word] = array("i", ids).tobytes()
+        new.sort(key=len)
+        short = bisect_left(new, SHORT, key=len)
+        found = self.encode_words(new[:short]) if short else []
+        found += [array("i", self.encode_word(word)).tobytes() for word in new[short:]]
+        expected = [ids or [self.id[BLANK]] for ids in self.library.encode(new, num_threads=1)]
+        sizes = [len(ids) * 4 for ids in expected]
+        if list(map(len, found)) != sizes or b"".join(found) != array("i", chain.from_iterable(expected)).tobytes():
+            wrong = next(w for w, ids, right in zip(new, found, expected) if ids != array("i", right).tobytes())
+            raise ValueError(f"The library encodes {wrong!r} in another way than the agenda")
+        self.known.update(zip(new, found))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         split = [words_of(text) for text in texts]
