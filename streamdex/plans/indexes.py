@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamdex.operators import documents as docs_ops
+from streamdex.operators.field_schema import index_schema
 from streamdex.operators.lookup import get_documents
 from streamdex.operators.postings import analyze_fields, term_postings
+from streamdex.operators.repair import known_values, repair_rejects
 from streamdex.plans import ingest
 from streamdex.plans.workspace import fresh_path, write_table
 from streamdex.sources.tables import read_table
@@ -57,6 +59,19 @@ def get_documents_by_id_job(spark: SparkSession, folder: str) -> DataFrame:
     return get_documents(requests, snapshot(spark, folder))
 
 
+def index_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of the current documents per index, with types and conflicts."""
+    return index_schema(snapshot(spark, folder))
+
+
+def reject_repair_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Messages rejected for a missing id or type, completed from the exported documents and written for indexing."""
+    known = write_table(known_values(snapshot(spark, folder)), fresh_path(spark, "known-values"))
+    repaired = repair_rejects(ingest.decoded(spark, folder), known, ingest.index_routes(spark, folder))
+    return write_table(repaired, path or fresh_path(spark, "repaired-messages")).select(
+        "topic", "partition", "offset", "reason", "outcome", "index_name", "doc_id")
+
+
 # Expected results stated in SQL (DuckDB) over the same tables, for tests.
 GET_DOCUMENTS_BY_ID_SQL = """
 WITH snap AS (

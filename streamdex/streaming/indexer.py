@@ -4,10 +4,9 @@ Per micro-batch (``foreachBatch``):
 
 1. print the batch id, its partition count and its first rows;
 2. decode and route the batch's distinct messages;
-3. drop messages already logged by an earlier batch
-   (:mod:`streamdex.streaming.message_log`: only the log folders of the days the
-   batch touches are read);
-4. log the new messages and write the rejects with their reason;
+3. drop messages that an earlier batch has handled
+   (:mod:`streamdex.streaming.seen_offsets`);
+4. record the new messages as handled and write the rejects with their reason;
 5. write the batch's document delta: per (index_name, doc_id) the number of new
    accepted messages and the winning one with its write order;
 6. optionally, write the postings of the documents whose content the batch
@@ -40,12 +39,11 @@ from pyspark.sql import types as T
 
 from streamdex.operators.documents import DEFAULT_ORDER, DOC_KEY
 from streamdex.operators.messages import MESSAGE_KEY, decode_payloads, distinct_messages
-from streamdex.operators.monitoring import utc_day
 from streamdex.operators.postings import analyze_fields, term_postings
 from streamdex.operators.routing import with_outcome
 from streamdex.streaming.batches import batch_dir, completed_batches, read_batches, write_batch
 from streamdex.streaming.http import RESULT_SCHEMA, HttpPush, push_documents
-from streamdex.streaming.message_log import MessageLog
+from streamdex.streaming.seen_offsets import SeenOffsets
 
 FIELDS = ("cusip", "isin", "security_type", "value", "currency")
 ORDER = ("_o_timestamp", "_o_partition", "_o_offset")
@@ -110,7 +108,6 @@ class Indexer:
         self.spark = spark
         self.cfg = config
         root = config.root.rstrip("/")
-        self.log_root = f"{root}/log"
         self.delta_root = f"{root}/documents/deltas"
         self.snapshot_root = f"{root}/documents/snapshots"
         self.postings_delta_root = f"{root}/postings/deltas"
@@ -120,7 +117,7 @@ class Indexer:
         self.responses_root = f"{root}/responses"
         self.initial_docs_path = f"{root}/initial/documents"
         self.initial_postings_path = f"{root}/initial/postings"
-        self.log = MessageLog(spark, self.log_root)
+        self.seen = SeenOffsets(spark, f"{root}/seen")
         self.routes = config.routes
         if config.initial_docs is not None:
             self._write_initial(config.initial_docs)
@@ -206,18 +203,15 @@ class Indexer:
         outcomes = (
             with_outcome(decoded, self.routes)
             .withColumn("doc_id", F.col("id"))
-            .withColumn("day", utc_day(F.col("timestamp")))
         ).persist()
         try:
             counts = outcomes.agg(
                 F.count(F.lit(1)).alias("messages"),
                 F.count_if(F.col("outcome") == "indexed").alias("accepted"),
-                F.collect_set("day").alias("days"),
             ).first()
-            new, _ = self.log.new_messages(outcomes, batch_id, list(counts["days"]))
-            new = new.persist()
+            new = self.seen.new_messages(outcomes, batch_id).persist()
             try:
-                self.log.write(new, batch_id, ("outcome",))
+                self.seen.write(new, batch_id)
                 rejects = new.where(F.col("outcome") != "indexed").select(
                     *MESSAGE_KEY, "source", F.col("outcome").alias("reason")
                 )

@@ -14,10 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from streamdex.functions.payload import decode_columns
 from streamdex.operators.messages import MESSAGE_KEY, decode_envelope, decode_payloads, distinct_messages
-from streamdex.operators.monitoring import utc_day
 from streamdex.operators.routing import assign_route
 from streamdex.streaming.batches import read_batches, write_batch
-from streamdex.streaming.message_log import MessageLog
+from streamdex.streaming.seen_offsets import SeenOffsets
 
 
 def to_console(df: DataFrame, truncate: bool = False, rows: int = 20) -> DataStreamWriter:
@@ -60,7 +59,7 @@ class FanOut:
     keyed by security id; every other message to the reject output.
 
     With a ``log`` folder, a message delivered again in a later batch is not
-    published again (see :mod:`streamdex.streaming.message_log`).
+    published again (see :mod:`streamdex.streaming.seen_offsets`).
     """
 
     def __init__(self, routes: Mapping[str, str] | DataFrame, published: Mapping[str, str] | str, rejects: str,
@@ -69,16 +68,14 @@ class FanOut:
         self.published = published
         self.rejects = rejects
         self.log_root = log
-        self._log = None
+        self._seen: SeenOffsets | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_payloads(distinct_messages(batch))
         if self.log_root:
-            if self._log is None:
-                self._log = MessageLog(batch.sparkSession, self.log_root)
-            decoded, _ = self._log.new_messages(decoded.withColumn("day", utc_day(F.col("timestamp"))), batch_id)
-            decoded = decoded.persist()
-            self._log.write(decoded, batch_id)
+            self._seen = self._seen or SeenOffsets(batch.sparkSession, self.log_root)
+            decoded = self._seen.new_messages(decoded, batch_id).persist()
+            self._seen.write(decoded, batch_id)
         routed = assign_route(decoded, self.routes, out="_route_topic", target="topic_name").persist()
         try:
             ok = F.col("_route_topic").isNotNull()

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamdex.operators.messages import MESSAGE_KEY, decode_payloads, distinct_messages
-from streamdex.operators.monitoring import utc_day
 from streamdex.operators.routing import with_outcome
 from streamdex.streaming import runner
 from streamdex.streaming.batches import batch_dir, latest_batch, write_batch
-from streamdex.streaming.message_log import MessageLog
+from streamdex.streaming.seen_offsets import SeenOffsets
 
 
 WINDOW_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, messages long"
@@ -46,37 +45,27 @@ def start_window_counts(messages: DataFrame, out: str, checkpoint: str, *, size:
 class OutcomesPerHour:
     """``foreachBatch`` function keeping per-hour message counts by outcome.
 
-    Each batch adds the counts of its new messages (messages already logged by
-    an earlier batch are left out; only the log folders of the days a batch
-    touches are read) to the previous batch's counts and writes the result
-    under its batch id. Late messages count in their own hour.
+    Each batch adds the counts of its new messages (those that no earlier batch
+    has handled) to the previous batch's counts and writes the result under its
+    batch id. Late messages count in their own hour.
     """
 
     def __init__(self, root: str, routes: Mapping[str, str] | DataFrame | None):
         self.root = root.rstrip("/")
         self.routes = routes
-        self._log: MessageLog | None = None
-
-    @property
-    def log(self) -> MessageLog:
-        if self._log is None:
-            from pyspark.sql import SparkSession
-
-            self._log = MessageLog(SparkSession.getActiveSession(), f"{self.root}/log")
-        return self._log
+        self._seen: SeenOffsets | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         out = (
             with_outcome(decode_payloads(distinct_messages(batch)), self.routes)
-            .withColumn("day", utc_day(F.col("timestamp")))
             .withColumn("window_start", F.window("timestamp", "1 hour").start)
-            .select(*MESSAGE_KEY, "day", "window_start", "outcome")
+            .select(*MESSAGE_KEY, "window_start", "outcome")
         ).persist()
         try:
-            new, _ = self.log.new_messages(out, batch_id)
-            new = new.persist()
-            self.log.write(new, batch_id)
+            self._seen = self._seen or SeenOffsets(spark, f"{self.root}/seen")
+            new = self._seen.new_messages(out, batch_id).persist()
+            self._seen.write(new, batch_id)
             delta = new.groupBy("window_start", "outcome").agg(F.count(F.lit(1)).alias("messages"))
             prev = latest_batch(spark, f"{self.root}/counts", before=batch_id)
             if prev is not None:
