@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from streamdex.operators.routing import reject_report, route_messages, with_outc
 from streamdex.plans.workspace import fresh_path, write_table
 from streamdex.schemas import KNOWN_TYPES
 from streamdex.sources.tables import read_table
+from streamdex.streaming.loaders import publish_records
 
 DECODED_COLUMNS = ("topic", "partition", "offset", "status", "id", "cusip", "isin", "security_type", "value", "currency")
 
@@ -54,6 +57,18 @@ def reject_report_job(spark: SparkSession, folder: str, path: str | None = None)
     return write_table(rejects, path or fresh_path(spark, "quarantine"))
 
 
+def republish_documents_job(spark: SparkSession, folder: str, sink: Mapping[str, str] | str | None = None) -> DataFrame:
+    """Publish every current document as a compact JSON message under its id, and return the messages.
+
+    ``sink`` is a folder or the Kafka options of a topic; from a topic nothing is read back.
+    """
+    records = docs_ops.current_documents(accepted(spark, folder)).select(
+        F.col("doc_id").alias("id"), "cusip", "isin", F.col("security_type").alias("securityType"), "value", "currency")
+    out = sink or fresh_path(spark, "republished")
+    publish_records(records, out, key="id")
+    return records.limit(0) if isinstance(out, Mapping) else spark.read.schema("key string, value string, topic string").parquet(out)
+
+
 def current_documents_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Latest whole document per index and id, with its write count; written as the document table."""
     docs = docs_ops.current_documents(accepted(spark, folder))

@@ -11,11 +11,14 @@ Per micro-batch (``foreachBatch``):
    accepted messages and the winning one with its write order;
 6. optionally, write the postings of the documents whose content the batch
    changed, with a tombstone per changed document;
-7. optionally, send those documents to an HTTP index endpoint and keep its
+7. optionally, write how the batch changed the statistics behind relevance scores:
+   plus the terms of the changed documents, minus those of the versions they
+   replace;
+8. optionally, send those documents to an HTTP index endpoint and keep its
    responses; a document that cannot be delivered fails the batch, which a
    restart then sends again;
-8. every ``compact_every`` batches, write a compacted snapshot;
-9. write an audit row.
+9. every ``compact_every`` batches, write a compacted snapshot;
+10. write an audit row.
 
 The document table is merge-on-read: the current documents are the last
 snapshot plus the later deltas, aggregated by key (versions add up, the
@@ -82,6 +85,10 @@ POSTINGS_SCHEMA = T.StructType(
         T.StructField("_rank", T.StructType([T.StructField(c, WINNER[c].dataType) for c in ORDER])),
     ]
 )
+# A row per term counts its documents; a row without a term counts the documents that have the field, and their terms.
+STATISTICS_KEY = ("index_name", "field", "term")
+STATISTICS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STATISTICS_KEY]
+                                 + [T.StructField(c, T.LongType()) for c in ("documents", "tokens")])
 
 
 def _order_of(w: str = "w"):
@@ -95,6 +102,7 @@ class IndexerConfig:
     order: Sequence[str] = DEFAULT_ORDER
     initial_docs: DataFrame | None = None
     keep_postings: bool = False
+    keep_statistics: bool = False
     print_rows: int = 20
     compact_every: int = 10
     after_documents_written: Callable[[int], None] | None = None
@@ -112,6 +120,9 @@ class Indexer:
         self.snapshot_root = f"{root}/documents/snapshots"
         self.postings_delta_root = f"{root}/postings/deltas"
         self.postings_snapshot_root = f"{root}/postings/snapshots"
+        self.statistics_delta_root = f"{root}/statistics/deltas"
+        self.statistics_snapshot_root = f"{root}/statistics/snapshots"
+        self.initial_statistics_path = f"{root}/initial/statistics"
         self.rejects_root = f"{root}/rejects"
         self.audit_root = f"{root}/audit"
         self.responses_root = f"{root}/responses"
@@ -135,6 +146,23 @@ class Indexer:
         if self.cfg.keep_postings:
             saved = self.spark.read.parquet(batch_dir(self.spark, self.initial_docs_path, 0))
             write_batch(self._postings_of(saved), self.initial_postings_path, 0)
+        if self.cfg.keep_statistics:
+            saved = self.spark.read.parquet(batch_dir(self.spark, self.initial_docs_path, 0))
+            write_batch(self._statistics_of(saved), self.initial_statistics_path, 0)
+
+    def _statistics_of(self, state: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+        """Counts of documents in state layout, less those of the versions in ``replaced``."""
+        versions = state.select(*DOC_KEY, "w", F.lit(1).alias("sign"))
+        if replaced is not None:
+            versions = versions.unionByName(replaced.select(*DOC_KEY, "w", F.lit(-1).alias("sign")))
+        flat = versions.select(*DOC_KEY, "sign", "w.id", *[f"w.{c}" for c in FIELDS])
+        held = analyze_fields(flat, key=("index_name", "sign")).where(F.size("terms") > 0)
+        entry = lambda term, tokens: F.struct(term.alias("term"), tokens.cast("long").alias("tokens"))
+        counted = F.concat(F.transform(F.array_distinct("terms"), lambda t: entry(t, F.lit(0))),
+                           F.array(entry(F.lit(None).cast("string"), F.size("terms"))))
+        rows = held.select("index_name", "field", "sign", F.inline(counted))
+        changes = rows.groupBy(*STATISTICS_KEY).agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
+        return changes.where("documents != 0 OR tokens != 0")
 
     def _postings_of(self, state: DataFrame) -> DataFrame:
         """Postings of documents in state layout, plus one tombstone row per document."""
@@ -186,6 +214,16 @@ class Indexer:
         keep = rows.join(latest, list(DOC_KEY)).where(F.col("_rank").eqNullSafe(F.col("_latest")))
         return keep.drop("_latest")
 
+    def statistics_as_of(self, upto: int, compacting: bool = False) -> DataFrame:
+        """Term and field counts after batch ``upto``."""
+        base, snap = self._base(self.statistics_snapshot_root, self.initial_statistics_path, STATISTICS_SCHEMA,
+                                upto - 1 if compacting else upto)
+        deltas = self._deltas(self.statistics_delta_root, STATISTICS_SCHEMA, snap, upto)
+        if deltas is None:
+            return base
+        summed = base.unionByName(deltas).groupBy(*STATISTICS_KEY).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+        return summed.where("documents > 0")
+
     # batch ---------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -240,12 +278,18 @@ class Indexer:
         write_batch(delta, self.delta_root, batch_id)
         if self.cfg.keep_postings:
             write_batch(self._postings_of(self._changed(batch_id)), self.postings_delta_root, batch_id)
+        if self.cfg.keep_statistics:
+            changed = self._changed(batch_id)
+            replaced = self.state_as_of(batch_id - 1).join(changed.select(*DOC_KEY), list(DOC_KEY), "left_semi")
+            write_batch(self._statistics_of(changed, replaced), self.statistics_delta_root, batch_id)
         if self.cfg.push:
             self._push(batch_id)
         if self.cfg.compact_every and batch_id > 0 and batch_id % self.cfg.compact_every == 0:
             write_batch(self.state_as_of(batch_id, compacting=True), self.snapshot_root, batch_id)
             if self.cfg.keep_postings:
                 write_batch(self.postings_as_of(batch_id, compacting=True), self.postings_snapshot_root, batch_id)
+            if self.cfg.keep_statistics:
+                write_batch(self.statistics_as_of(batch_id, compacting=True), self.statistics_snapshot_root, batch_id)
 
     def _changed(self, batch_id: int) -> DataFrame:
         """Documents, in state layout, whose winning message came with this batch."""
@@ -281,6 +325,13 @@ class Indexer:
         """Postings of the document table after the last completed batch."""
         return self.postings_as_of(self._last()).where(F.col("term").isNotNull()).select(*POSTING_COLUMNS)
 
+    def statistics(self) -> DataFrame:
+        """Per index, field and term: the documents with the term and, for the whole field, its documents and terms."""
+        counts = self.statistics_as_of(self._last())
+        fields = counts.where("term IS NULL").select("index_name", "field", F.col("documents").alias("field_documents"), F.col("tokens").alias("field_terms"))
+        return counts.where("term IS NOT NULL").join(F.broadcast(fields), ["index_name", "field"]).select(
+            *STATISTICS_KEY, F.col("documents").alias("term_documents"), "field_documents", "field_terms")
+
     def rejects(self) -> DataFrame:
         """Rejected messages with their reason, each message once."""
         rej = read_batches(self.spark, self.rejects_root)

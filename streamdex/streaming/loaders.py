@@ -213,19 +213,22 @@ class LandingLoader:
 
 class ConsolePrinter:
     """``foreachBatch`` function printing each micro-batch's payloads, untruncated,
-    and keeping the printed rows (with their source position) per batch id."""
+    and keeping the printed rows (with their source position) per batch id.
 
-    def __init__(self, out: str | None = None, rows: int = 20):
+    ``rows`` limits what is printed of a batch. Rows reach the driver partition by partition.
+    """
+
+    def __init__(self, out: str | None = None, rows: int | None = None):
         self.out = out
         self.rows = rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        frame = decode_envelope(batch).select(
-            F.col("value").alias("input-data"), "topic", "partition", "offset"
-        ).persist()
+        frame = decode_envelope(batch).select(F.col("value").alias("input-data"), "topic", "partition", "offset")
+        frame = (frame if self.rows is None else frame.limit(self.rows)).persist()
         try:
             print(f"batch {batch_id}")
-            frame.select("input-data").show(self.rows, truncate=False)
+            for row in frame.select("input-data").toLocalIterator():
+                print(row[0])
             if self.out:
                 write_batch(frame, self.out, batch_id)
         finally:

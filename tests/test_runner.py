@@ -29,7 +29,7 @@ def test_stop_marker_stops_without_losing_rows(spark, tmp_path):
     marker = tmp_path / "stop"
     marker.write_text("stale")
     os.utime(marker, (time.time() - 3600, time.time() - 3600))
-    printer = loaders.ConsolePrinter(str(tmp_path / "printed"), rows=1)
+    printer = loaders.ConsolePrinter(str(tmp_path / "printed"))
     ck = str(tmp_path / "ck")
 
     def start():
