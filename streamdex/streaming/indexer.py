@@ -24,6 +24,9 @@ The document table is merge-on-read: the current documents are the last
 snapshot plus the later deltas, aggregated by key (versions add up, the
 greatest write order wins). Both are associative, so per-batch work is
 proportional to the batch, not to the table, and compaction bounds the reads.
+Documents are kept in buckets by a hash of their key: a batch looks up earlier
+versions in the buckets it touches, and a compaction writes only the buckets
+that changed since the one before.
 
 Every output goes to ``.../batch_id=N`` and is computed only from batches
 ``<= N``, so a batch replayed after a failure rewrites identical files: no
@@ -33,7 +36,7 @@ messages fall into batches or on file order.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +47,7 @@ from streamdex.operators.documents import DEFAULT_ORDER, DOC_KEY
 from streamdex.operators.messages import MESSAGE_KEY, decode_payloads, distinct_messages
 from streamdex.operators.postings import analyze_fields, term_postings
 from streamdex.operators.routing import with_outcome
-from streamdex.streaming.batches import batch_dir, completed_batches, read_batches, write_batch
+from streamdex.streaming.batches import batch_dir, completed_batches, list_children, read_batches, write_batch
 from streamdex.streaming.http import RESULT_SCHEMA, HttpPush, push_documents
 from streamdex.streaming.seen_offsets import SeenOffsets
 
@@ -105,6 +108,7 @@ class IndexerConfig:
     keep_statistics: bool = False
     print_rows: int = 20
     compact_every: int = 10
+    buckets: int = 32
     after_documents_written: Callable[[int], None] | None = None
     push: HttpPush | None = None
 
@@ -128,6 +132,7 @@ class Indexer:
         self.responses_root = f"{root}/responses"
         self.initial_docs_path = f"{root}/initial/documents"
         self.initial_postings_path = f"{root}/initial/postings"
+        self._snapshots: dict[int, dict[int, str]] = {}
         self.seen = SeenOffsets(spark, f"{root}/seen")
         self.routes = config.routes
         if config.initial_docs is not None:
@@ -142,7 +147,7 @@ class Indexer:
             F.lit(None).cast("long").alias("_o_offset"),
         )
         init = docs.select(*DOC_KEY, F.col("version").cast("long").alias("n"), w.alias("w"))
-        write_batch(init, self.initial_docs_path, 0)
+        self._write_state(init, self.initial_docs_path, 0)
         if self.cfg.keep_postings:
             saved = self.spark.read.parquet(batch_dir(self.spark, self.initial_docs_path, 0))
             write_batch(self._postings_of(saved), self.initial_postings_path, 0)
@@ -172,6 +177,28 @@ class Indexer:
                            F.lit(None).cast("long").alias("tf"), F.lit(None).cast("int").alias("dl"), "_rank")
         return post.select(*DOC_KEY, "field", "term", "tf", F.col("dl").cast("int"), "_rank").unionByName(tomb)
 
+    # documents in buckets -------------------------------------------------
+    def _write_state(self, state: DataFrame, root: str, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64(*DOC_KEY), F.lit(self.cfg.buckets))
+        write_batch(state.withColumn("bucket", bucket).repartition("bucket"), root, batch_id, ("bucket",))
+
+    def _buckets(self, root: str, batch_id: int) -> dict[int, str]:
+        """The folder of each bucket that a batch wrote."""
+        folder = batch_dir(self.spark, root, batch_id)
+        names = [n for n in list_children(self.spark, folder) if n.startswith("bucket=")]
+        return {int(name.split("=")[1]): f"{folder}/{name}" for name in names}
+
+    def _documents_upto(self, upto: int, compacting: bool) -> tuple[dict[int, str], list[dict[int, str]]]:
+        """The latest snapshot of each bucket, and the buckets of every later delta."""
+        latest = self._buckets(self.initial_docs_path, 0) if self.cfg.initial_docs is not None else {}
+        snapshots = [b for b in completed_batches(self.spark, self.snapshot_root) if b <= (upto - 1 if compacting else upto)]
+        for snapshot in snapshots:
+            if snapshot not in self._snapshots:
+                self._snapshots[snapshot] = self._buckets(self.snapshot_root, snapshot)
+            latest |= self._snapshots[snapshot]
+        later = [b for b in completed_batches(self.spark, self.delta_root) if (snapshots or [-1])[-1] < b <= upto]
+        return latest, [self._buckets(self.delta_root, b) for b in later]
+
     # state reads ---------------------------------------------------------
     def _base(self, root: str, initial: str, schema, upto: int) -> tuple[DataFrame, int]:
         """The latest snapshot with id <= ``upto`` (or the initial state)."""
@@ -188,18 +215,17 @@ class Indexer:
             return None
         return self.spark.read.schema(schema).parquet(*[batch_dir(self.spark, root, b) for b in ids])
 
-    def state_as_of(self, upto: int, compacting: bool = False) -> DataFrame:
-        """Documents after batch ``upto`` in state layout (key, n, w).
+    def state_as_of(self, upto: int, compacting: bool = False, buckets: Collection[int] | None = None) -> DataFrame:
+        """Documents after batch ``upto`` in state layout (key, n, w), all or those in some ``buckets``.
 
         When compacting at ``upto`` the base is a snapshot taken before it, so a
         replayed compaction never reads the folder it is about to replace.
         """
-        base, snap = self._base(self.snapshot_root, self.initial_docs_path, STATE_SCHEMA,
-                                upto - 1 if compacting else upto)
-        deltas = self._deltas(self.delta_root, STATE_SCHEMA, snap, upto)
-        if deltas is None:
-            return base
-        rows = base.unionByName(deltas)
+        latest, later = self._documents_upto(upto, compacting)
+        folders = [path for held in (latest, *later) for bucket, path in held.items() if buckets is None or bucket in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        rows = self.spark.read.schema(STATE_SCHEMA).parquet(*folders)
         return rows.groupBy(*DOC_KEY).agg(F.sum("n").alias("n"), F.max_by("w", _order_of()).alias("w"))
 
     def postings_as_of(self, upto: int, compacting: bool = False) -> DataFrame:
@@ -275,17 +301,18 @@ class Indexer:
         )
         order = F.struct(*[F.col(c) for c in self.cfg.order])
         delta = accepted.groupBy(*DOC_KEY).agg(F.count(F.lit(1)).alias("n"), F.max_by(winner, order).alias("w"))
-        write_batch(delta, self.delta_root, batch_id)
+        self._write_state(delta, self.delta_root, batch_id)
         if self.cfg.keep_postings:
             write_batch(self._postings_of(self._changed(batch_id)), self.postings_delta_root, batch_id)
         if self.cfg.keep_statistics:
             changed = self._changed(batch_id)
-            replaced = self.state_as_of(batch_id - 1).join(changed.select(*DOC_KEY), list(DOC_KEY), "left_semi")
+            replaced = self.state_as_of(batch_id - 1, buckets=self._buckets(self.delta_root, batch_id)).join(changed.select(*DOC_KEY), list(DOC_KEY), "left_semi")
             write_batch(self._statistics_of(changed, replaced), self.statistics_delta_root, batch_id)
         if self.cfg.push:
             self._push(batch_id)
         if self.cfg.compact_every and batch_id > 0 and batch_id % self.cfg.compact_every == 0:
-            write_batch(self.state_as_of(batch_id, compacting=True), self.snapshot_root, batch_id)
+            changed = {bucket for delta in self._documents_upto(batch_id, True)[1] for bucket in delta}
+            self._write_state(self.state_as_of(batch_id, compacting=True, buckets=changed), self.snapshot_root, batch_id)
             if self.cfg.keep_postings:
                 write_batch(self.postings_as_of(batch_id, compacting=True), self.postings_snapshot_root, batch_id)
             if self.cfg.keep_statistics:
@@ -294,7 +321,7 @@ class Indexer:
     def _changed(self, batch_id: int) -> DataFrame:
         """Documents, in state layout, whose winning message came with this batch."""
         delta = self.spark.read.schema(STATE_SCHEMA).parquet(batch_dir(self.spark, self.delta_root, batch_id))
-        prior = self.state_as_of(batch_id - 1).join(delta.select(*DOC_KEY), list(DOC_KEY), "left_semi")
+        prior = self.state_as_of(batch_id - 1, buckets=self._buckets(self.delta_root, batch_id)).join(delta.select(*DOC_KEY), list(DOC_KEY), "left_semi")
         return delta.alias("d").join(prior.alias("p"), list(DOC_KEY), "left").where(
             F.col("p.w").isNull() | (_order_of("d.w") > _order_of("p.w"))
         ).select(*DOC_KEY, F.col("d.n").alias("n"), F.col("d.w").alias("w"))

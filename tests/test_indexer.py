@@ -49,3 +49,17 @@ def test_indexer_equals_batch_documents_under_replay(spark, tmp_path, compact_ev
     assert ("A", "currency", "eur") in post and ("A", "currency", "usd") not in post
     audit = sorted((r.batch_id, r.rows, r.messages) for r in idx.audit().collect())
     assert audit == [(0, 3, 3), (1, 4, 4), (2, 3, 3)]
+
+
+def test_a_batch_reads_and_compacts_only_the_buckets_it_touches(spark, tmp_path):
+    idx = Indexer(spark, IndexerConfig(root=str(tmp_path / "idx"), print_rows=0, compact_every=1, buckets=16))
+    many = [(0, i, 0, f'{{"id":"S{i}","securityType":"equity","value":{i}}}') for i in range(200)]
+    idx(frame(spark, many), 0)
+    idx(frame(spark, [(0, 200, 1, '{"id":"S7","securityType":"equity","value":-7}')]), 1)
+    idx(frame(spark, [(0, 201, 2, '{"id":"S7","securityType":"equity","value":-8}')]), 2)
+    touched = idx._buckets(idx.delta_root, 2)
+    assert len(touched) == 1 and idx._buckets(idx.snapshot_root, 2).keys() == touched.keys()
+    read = idx.state_as_of(2, buckets=touched).inputFiles()
+    assert read and all(f"bucket={b}/" in path for b in touched for path in read)
+    docs = {r.doc_id: (r.version, r.value) for r in idx.documents().collect()}
+    assert len(docs) == 200 and docs["S7"] == (3, -8) and docs["S8"] == (1, 8)
