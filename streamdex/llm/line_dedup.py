@@ -136,22 +136,24 @@ def delete_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     Adds deleted_runs, an array of (line, length) counted from 0 in the old text, and deleted_lines, their sum.
     Columns of ``documents`` with these names are replaced.
     """
+    place = "_" + max(documents.columns, key=len)  # longer than all names, so it clashes with none
     copies = (
         later_copies(documents, min_words)
         .groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_list(F.struct("line", "length"))).alias("deleted_runs"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "deleted_runs")
+        .select(F.struct("doc_id", "text_hash").alias(place), "deleted_runs")
     )
     clean = documents.drop("deleted_runs", "deleted_lines")
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    joined = clean.join(copies.hint("merge"), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(f"`{place}`.doc_id")) & (text_hash == F.col(f"`{place}`.text_hash"))
+    joined = clean.join(copies.hint("merge"), same, "left")
     lines = F.split("text", "\n")
     starts = F.concat(F.array(F.lit(0)), F.transform("deleted_runs", lambda r: r["line"] + r["length"]))
     ends = F.concat(F.transform("deleted_runs", lambda r: r["line"]), F.array(F.size(lines)))
     kept = F.flatten(F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")),
                                  lambda r: F.slice(lines, r["start"] + 1, r["end"] - r["start"])))
     return joined.select(
-        *[F.when(F.col("_id").isNull() & F.col("_hash").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
+        *[F.when(F.col(f"`{place}`").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
           if c == "text" else F.col(f"`{c}`") for c in clean.columns],
         F.coalesce("deleted_runs", F.array().cast("array<struct<line:int,length:int>>")).alias("deleted_runs"),
         F.coalesce(F.aggregate("deleted_runs", F.lit(0), lambda n, r: n + r["length"]), F.lit(0)).alias("deleted_lines"),

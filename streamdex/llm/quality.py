@@ -253,5 +253,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
                 yield pd.DataFrame({"doc_id": part["doc_id"], "score": value, "n_lines": lines,
                                     "predicted": (value >= GOOD_FROM).astype("int32")})
 
-    return documents.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, score double, n_lines long, predicted int")
+    # Pandas would round large ids beside a null one, so they travel as text.
+    scored = documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        score, "doc_id string, score double, n_lines long, predicted int")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long"))

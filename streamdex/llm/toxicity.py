@@ -175,7 +175,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": value,
                                 "predicted": (value >= TOXIC_FROM).astype("int32")})
 
-    return documents.select("doc_id", "text").mapInPandas(score, "doc_id long, score double, predicted int")
+    # Pandas would round large ids beside a null one, so they travel as text.
+    scored = documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(score, "doc_id string, score double, predicted int")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:

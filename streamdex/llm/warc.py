@@ -122,11 +122,13 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, cr
                 rows.append((page_id, url, "response" if refers_to is None else "revisit", digest, size,
                              f"{archives}/{name}", offset, len(packed)))
                 offset += len(packed)
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX_SCHEMA.split(", ")]).astype({"page_id": "Int64"})
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX_SCHEMA.split(", ")], dtype=object)
         if out is not None:
             out.close()
 
-    index = with_first_copies(pages, min_revisit_bytes).mapInPandas(write, INDEX_SCHEMA)
+    # Pandas would round large ids beside a null one, so they travel as text.
+    ids = {c: F.col(c).cast("string") for c in ("page_id", "refers_to")}
+    index = with_first_copies(pages, min_revisit_bytes).withColumns(ids).mapInPandas(write, INDEX_SCHEMA)
     return write_table(index, f"{folder.rstrip('/')}/index")
 
 
@@ -180,8 +182,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 name, source = file, files.open_input_file(path)
             data = source.read_at(end - start, start)
             records = [_parse(gzip.decompress(data[o - start:o - start + n])) for o, n in inside]
-            yield pd.DataFrame(records, columns=[c.split()[0] for c in RECORD_SCHEMA.split(", ")]).astype(
-                {"page_id": "Int64", "refers_to": "Int64"})
+            yield pd.DataFrame(records, columns=[c.split()[0] for c in RECORD_SCHEMA.split(", ")], dtype=object)
 
     rows = index.select("file", "offset", "length", (F.col("offset") / TASK_BYTES).cast("long").alias("block"))
     # Index rows are tiny for the bytes they stand for, so the number of tasks is set by the blocks to read.

@@ -49,8 +49,8 @@ def test_chain_marginals_equal_enumeration():
 @pytest.mark.parametrize("train, score", [(quality.train_quality_model, quality.score_quality),
                                           (toxicity.train_toxicity_model, toxicity.score_toxicity)])
 def test_odd_texts_and_missing_labels(spark, documents, train, score):
-    docs = documents([(1, None), (2, ""), (3, "x" * 300_000), (4, "\n\n\n"), (4, "\n\n\n")])
+    docs = documents([(1, None), (2**60 + 1, ""), (None, "x" * 300_000), (4, "\n\n\n"), (4, "\n\n\n")]).coalesce(1)
     labels = spark.createDataFrame([(1, None, None)], "doc_id long, quality int, toxic int")
     rows = score(docs, train(docs, labels)).collect()
-    assert len(rows) == 5 and all(0 <= r["score"] <= 1 for r in rows)
+    assert [r["doc_id"] for r in rows] == [1, 2**60 + 1, None, 4, 4] and all(0 <= r["score"] <= 1 for r in rows)
     assert score(documents([]), train(docs, labels)).count() == 0

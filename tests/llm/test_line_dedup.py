@@ -36,3 +36,9 @@ def test_deletes_what_a_search_over_all_runs_deletes(documents):
 
 def test_no_documents(documents):
     assert line_dedup.delete_repeated_lines(documents([])).count() == 0
+
+
+def test_columns_of_any_name_stay(documents):
+    rows = documents([(1, "a b c\nd e f"), (2, "a b c\nd e f")])
+    found = {r["_id"]: r for r in line_dedup.delete_repeated_lines(rows.withColumns({"_id": rows.doc_id, "_hash": rows.text}), min_words=6).collect()}
+    assert (found[1]["text"], found[2]["text"], found[2]["_hash"]) == ("a b c\nd e f", "", "a b c\nd e f")

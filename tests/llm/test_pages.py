@@ -54,3 +54,10 @@ def test_page_id_with_two_payloads_keeps_both(spark, tmp_path):
     index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path))
     found = {(r.page_id, r.record_type, r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_records(index).collect()}
     assert found == {(1, "response", None, b"copied"), (2, "revisit", 1, None), (2, "response", None, b"only here")}
+
+
+def test_large_ids_beside_a_null_one_stay_exact(spark, tmp_path):
+    rows = [(None, "http://a.example/", "one"), (2**60 + 1, "http://b.example/", "two"), (2**60 + 3, "http://c.example/", "two")]
+    index = warc.write_archives(spark.createDataFrame(rows, SCHEMA).coalesce(1), str(tmp_path))
+    assert {r.page_id for r in index.collect()} == {None, 2**60 + 1, 2**60 + 3}
+    assert {(r.page_id, r.refers_to) for r in warc.read_records(index).collect()} == {(None, None), (2**60 + 1, None), (2**60 + 3, 2**60 + 1)}
