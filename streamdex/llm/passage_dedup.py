@@ -116,15 +116,17 @@ def delete_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     Adds deleted_runs, an array of (word, length) counted from 0 in the old text, and deleted_words, their sum.
     Columns of ``documents`` with these names are replaced.
     """
+    place = "_" + max(documents.columns, key=len)  # longer than all names, so it clashes with none
     copies = (
         later_passages(documents, min_words)
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_list(F.struct("word", "length"))).alias("deleted_runs"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "deleted_runs")
+        .select(F.struct("doc_id", "text_hash").alias(place), "deleted_runs")
     )
     clean = documents.drop("deleted_runs", "deleted_words")
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    joined = clean.join(copies.hint("merge"), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(f"`{place}`.doc_id")) & (text_hash == F.col(f"`{place}`.text_hash"))
+    joined = clean.join(copies.hint("merge"), same, "left")
     # Each word keeps the blanks behind it; those in front of the first word stay as they are.
     body = F.ltrim("text", F.lit(BLANKS))
     margin = F.left("text", F.length("text") - F.length(body))
@@ -133,7 +135,7 @@ def delete_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     ends = F.concat(F.transform("deleted_runs", lambda r: r["word"]), F.array(F.size(words)))
     kept = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start)))
     return joined.select(
-        *[F.when(F.col("_hash").isNull(), F.col("text")).otherwise(F.concat(margin, F.array_join(kept, ""))).alias("text")
+        *[F.when(F.col(f"`{place}`").isNull(), F.col("text")).otherwise(F.concat(margin, F.array_join(kept, ""))).alias("text")
           if c == "text" else F.col(f"`{c}`") for c in clean.columns],
         F.coalesce("deleted_runs", F.array().cast("array<struct<word:int,length:int>>")).alias("deleted_runs"),
         F.coalesce(F.aggregate("deleted_runs", F.lit(0), lambda n, r: n + r["length"]), F.lit(0)).alias("deleted_words"),

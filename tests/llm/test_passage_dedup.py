@@ -50,3 +50,11 @@ def test_passage_set_into_the_middle_of_a_line(documents):
 
 def test_no_documents(documents):
     assert passage_dedup.delete_repeated_passages(documents([])).count() == 0
+
+
+def test_columns_of_any_name_stay(documents):
+    rows = documents([(2**60 + 1, "a b c d e f"), (None, "a b c d e f"), (3, None)])
+    rows = rows.withColumns({"_id": rows.doc_id, "_hash": rows.text, "deleted_words": rows.lang})
+    found = {r["_id"]: r for r in passage_dedup.delete_repeated_passages(rows, min_words=6).collect()}
+    assert [found[i]["text"] for i in (2**60 + 1, None, 3)] == ["", "a b c d e f", None]
+    assert found[2**60 + 1]["_hash"] == "a b c d e f" and found[2**60 + 1]["deleted_words"] == 6
