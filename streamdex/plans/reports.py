@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamdex.functions.payload import decode_columns
 from streamdex.operators import monitoring as mon
+from streamdex.operators.documents import document_versions
+from streamdex.operators.history_reports import daily_totals, reconcile_records
 from streamdex.operators.messages import distinct_messages
+from streamdex.operators.routing import route_messages
 from streamdex.plans import ingest
+from streamdex.plans.workspace import fresh_path, write_table
 from streamdex.sources.tables import read_table
+from streamdex.streaming.loaders import clean_lines
 
 
 def delivery_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +102,23 @@ def closed_index_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     return refused.select("log", "request_id", "received_at", "index_name", "kind")
 
 
+def _versions(spark: SparkSession, folder: str) -> DataFrame:
+    return write_table(document_versions(ingest.accepted(spark, folder)), fresh_path(spark, "document-versions"))
+
+
+def daily_index_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and their value per index and currency at the end of each day."""
+    return daily_totals(_versions(spark, folder)).select("day", "index_name", "currency", "documents", "total_value")
+
+
+def file_feed_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every routed record of the landed files beside the document that the feed had for it at that time."""
+    table = read_table(spark, folder, "security_file_lines").dropDuplicates(["file_name", "line_number"])
+    unmarked = table.withColumn("line", F.regexp_replace("line", r"^\x{FEFF}", ""))
+    records = decode_columns(clean_lines(unmarked), "line")
+    return reconcile_records(route_messages(records, ingest.index_routes(spark, folder)), _versions(spark, folder))
+
+
 # Expected results stated in SQL (DuckDB) over the same tables, for tests.
 CLOSED_INDEX_REQUESTS_SQL = """
 SELECT log, request_id, received_at, index_name, kind

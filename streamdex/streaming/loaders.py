@@ -153,11 +153,13 @@ def landing_lines(files: DataFrame, root: str) -> DataFrame:
     name = F.substring(path, len(root_path) + 1, 1 << 30)
     # The text source has already taken the mark off a file's first line.
     unmarked = F.when(F.col("line_number") == 1, F.col("_line")).otherwise(F.regexp_replace("_line", r"^\x{FEFF}", ""))
-    out = number_lines(files).select(
-        name.alias("file_name"), "line_number", F.regexp_replace(unmarked, r"\r+$", "").alias("line")
-    )
-    keep = ~F.regexp_like(F.col("line"), F.lit(r"(?U)^\s*$")) & ~F.col("line").startswith("#")
-    return out.where(keep)
+    return clean_lines(number_lines(files).select(name.alias("file_name"), "line_number", unmarked.alias("line")))
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Lines without trailing carriage returns; those then blank or starting with '#' are left out."""
+    cleaned = lines.withColumn("line", F.regexp_replace("line", r"\r+$", ""))
+    return cleaned.where(~F.regexp_like("line", F.lit(r"(?U)^\s*$")) & ~F.startswith("line", F.lit("#")))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Document history, reject trend, refused requests and pattern requests over the odd tables."""
 
 import collections
+import datetime
 import re
 
 import duckdb
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamdex.operators.postings import analyze_fields
 from streamdex.plans import indexes, ingest, reports, searches
+from tests.plain_decoder import decode
 
 
 def test_history_follows_each_document(spark, odd):
@@ -62,3 +64,37 @@ def test_pattern_requests_match_a_plain_search(spark, odd):
                 want.add((r.log, r.request_id, d.index_name, d.doc_id))
     got = [tuple(r) for r in searches.regexp_search_job(spark, odd).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_daily_totals_equal_a_count_per_day(spark, odd):
+    writes = collections.defaultdict(list)
+    for r in ingest.accepted(spark, odd).collect():
+        writes[r.index_name, r.doc_id].append((r.timestamp, r.partition, r.offset, r.currency, r.value))
+    days = sorted({w[0].date() for rows in writes.values() for w in rows})
+    want = {}
+    for day in (days[0] + datetime.timedelta(n) for n in range((days[-1] - days[0]).days + 1)):
+        for (index_name, _), rows in writes.items():
+            held = max((w for w in rows if w[0].date() <= day), default=None, key=lambda w: w[:3])
+            if held:
+                documents, value = want.get((day, index_name, held[3]), (0, None))
+                want[day, index_name, held[3]] = (documents + 1, value if held[4] is None else (value or 0) + held[4])
+    rows = reports.daily_index_totals_job(spark, odd).collect()
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in rows} == want and len(rows) == len(want)
+
+
+def test_file_records_meet_the_version_of_their_time(spark, odd):
+    history = collections.defaultdict(list)
+    for r in ingest.document_history_job(spark, odd).collect():
+        history[r.index_name, r.doc_id].append(r)
+    routes = {r.security_type: r.index_name for r in ingest.index_routes(spark, odd).collect()}
+    want = {}
+    for r in spark.read.parquet(odd + "/security_file_lines.parquet").distinct().collect():
+        line = r.line.removeprefix("\ufeff").rstrip("\r")
+        record = decode(line) if line.strip() and not line.startswith("#") else {"status": None}
+        index_name = routes.get(record.get("security_type")) if record["status"] == "ok" else None
+        if index_name:
+            held = max((v for v in history[index_name, record["id"]] if v.valid_from <= r.modified_at), default=None, key=lambda v: v.version)
+            fields = held and [c for c in ("cusip", "isin", "value", "currency") if record[c] != held[c]]
+            want[r.file_name, r.line_number] = (index_name, record["id"], held and held.version, fields)
+    rows = reports.file_feed_reconciliation_job(spark, odd).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in rows} == want and len(rows) == len(want)
