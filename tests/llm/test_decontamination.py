@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from streamdex.llm import decontamination
 
 ITEM = "a train with Maria leaves the old station at 9 and travels 120 miles before it meets Maria again"
@@ -24,3 +26,9 @@ def test_clean_documents_stay_with_their_columns(spark, documents):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {2, 3}
     assert decontamination.drop_leaking(docs, benchmark.limit(0)).count() == 3
+
+
+def test_texts_that_may_be_wanted_are_found_without_a_shuffle(spark, documents):
+    docs = documents([(i, f"made-up text {i}") for i in range(50)]).withColumn("text_hash", F.xxhash64("text"))
+    found = decontamination._maybe_among(docs, docs.where("doc_id IN (3, 40)"))
+    assert [r["doc_id"] for r in found.coalesce(1).collect()] == [3, 40]
