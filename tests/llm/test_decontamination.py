@@ -32,3 +32,10 @@ def test_texts_that_may_be_wanted_are_found_without_a_shuffle(spark, documents):
     docs = documents([(i, f"made-up text {i}") for i in range(50)]).withColumn("text_hash", F.xxhash64("text"))
     found = decontamination._maybe_among(docs, docs.where("doc_id IN (3, 40)"))
     assert [r["doc_id"] for r in found.coalesce(1).collect()] == [3, 40]
+
+
+def test_clean_documents_are_not_shuffled(spark, documents):
+    rows = [(i, f"clean text {i}") for i in range(300, 0, -1)]
+    benchmark = spark.createDataFrame([(10, ITEM)], "item_id long, text string")
+    kept = decontamination.drop_leaking(documents([(1000, ITEM), *rows]).coalesce(1), benchmark)
+    assert [(r["doc_id"], r["text"]) for r in kept.collect()] == rows
