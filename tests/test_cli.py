@@ -78,3 +78,23 @@ def test_landing_loader_splits_a_large_file_and_numbers_its_lines(spark, tmp_pat
     rows = {(r.file_name, r.line_number): r.id for r in loader.table(spark, "records").collect()}
     assert rows == {("/large.jsonl", n): f"A{n}" for n in range(1, 501) if n % 7} | {("/small.jsonl", 1): "A1"}
     assert max(tasks) > 2
+
+
+def test_landing_batches_follow_the_amount_of_data(spark, tmp_path):
+    from streamdex.streaming import loaders, runner
+
+    root, batches = tmp_path / "landing", []
+    root.mkdir()
+    for n in range(12):
+        # Records made up for the test, 50 bytes a file.
+        (root / f"{n}.jsonl").write_text(f'{{"id":"A{n:02d}","securityType":"equity"}}'.ljust(49) + "\n", encoding="utf-8")
+    loader = loaders.LandingLoader(str(root), str(tmp_path / "out"))
+
+    def load(batch, batch_id):
+        batches.append(batch.count())
+        loader(batch, batch_id)
+
+    stream = loaders.read_landing_stream(spark, str(root), max_bytes_per_trigger=300)
+    runner.drain(runner.start(stream.writeStream.foreachBatch(load), str(tmp_path / "ck"), available_now=True))
+    assert batches == [6, 6]
+    assert sorted(r.id for r in loader.table(spark, "records").collect()) == [f"A{n:02d}" for n in range(12)]
