@@ -45,6 +45,7 @@ from pyspark.sql import types as T
 
 from streamdex.operators.documents import DEFAULT_ORDER, DOC_KEY
 from streamdex.operators.messages import MESSAGE_KEY, decode_payloads, distinct_messages
+from streamdex.operators.partitioning import spread_for_cpu
 from streamdex.operators.postings import analyze_fields, term_postings
 from streamdex.operators.routing import with_outcome
 from streamdex.streaming.batches import batch_dir, completed_batches, list_children, read_batches, write_batch
@@ -252,14 +253,16 @@ class Indexer:
 
     # batch ---------------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        num_partitions = batch.rdd.getNumPartitions()
+        # A batch of one large file would else be read again and again by one task. Dealt by their key, messages
+        # need no other shuffle to find repeated ones.
+        batch = spread_for_cpu(batch, *MESSAGE_KEY).persist()
         try:
-            self._process(batch, int(batch_id))
+            self._process(batch, int(batch_id), num_partitions)
         finally:
             batch.unpersist()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        num_partitions = batch.rdd.getNumPartitions()
+    def _process(self, batch: DataFrame, batch_id: int, num_partitions: int) -> None:
         print(f"batch {batch_id}: {num_partitions} partitions")
         if self.cfg.print_rows:
             batch.show(self.cfg.print_rows, truncate=False)

@@ -63,3 +63,19 @@ def test_a_batch_reads_and_compacts_only_the_buckets_it_touches(spark, tmp_path)
     assert read and all(f"bucket={b}/" in path for b in touched for path in read)
     docs = {r.doc_id: (r.version, r.value) for r in idx.documents().collect()}
     assert len(docs) == 200 and docs["S7"] == (3, -8) and docs["S8"] == (1, 8)
+
+
+def test_a_batch_of_one_file_is_spread_over_the_cores(spark, tmp_path):
+    spread = []
+
+    class Watched(Indexer):
+        def _process(self, batch, *rest):
+            spread.append(batch.rdd.getNumPartitions())
+            super()._process(batch, *rest)
+
+    # Messages made up for the test.
+    rows = [(None, f'{{"id":"S{i}","securityType":"equity"}}'.encode(), "t", 0, i, T0, 0) for i in range(20)]
+    indexer = Watched(spark, IndexerConfig(root=str(tmp_path / "out"), print_rows=0))
+    indexer(spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1), 0)
+    assert spread == [spark.sparkContext.defaultParallelism]
+    assert [(r["rows"], r["messages"], r["num_partitions"]) for r in indexer.audit().collect()] == [(20, 20, 1)]
