@@ -70,13 +70,15 @@ def _blank(text: Column) -> Column:
     return text.isNull() | F.regexp_like(text, F.lit(r"(?U)^\s*$"))
 
 
-def _valid_int(raw: Column) -> tuple[Column, Column]:
-    """(is_valid, value) for a field read as text: a whole number in int range."""
-    num = raw.try_cast(T.DecimalType(38, 18))
-    # The cast rounds what lies beyond its scale, so such digits are looked up in the text.
+def _number(raw: Column) -> Column:
+    return raw.try_cast(T.DecimalType(38, 18))
+
+
+def _whole_number(raw: Column, number: Column) -> Column:
+    """The text ``raw``, also given as ``number``, as an int if it is a whole number in int range; else null."""
+    # The cast to a number rounds what lies beyond its scale, so such digits are looked up in the text.
     rounded = F.regexp_like(raw, F.lit(r"\.\d{18}\d*[1-9]|[eE]-\d{2}"))
-    ok = num.isNotNull() & ~rounded & (num == F.floor(num)) & num.between(_INT_MIN, _INT_MAX)
-    return ok, F.when(ok, num.cast("int"))
+    return F.when(number.between(_INT_MIN, _INT_MAX) & (number == F.floor(number)) & ~rounded, number.cast("int"))
 
 
 def decode_security(payload: Column) -> Column:
@@ -89,7 +91,9 @@ def decode_security(payload: Column) -> Column:
     number within int range. Over whole tables prefer :func:`decode_columns`,
     which parses each payload once.
     """
-    return _decoded_struct(_parsed(payload), _mark(payload), _blank(payload), _object_shaped(payload))
+    record = _record(_parsed(payload), _mark(payload), _object_shaped(payload))
+    value = _whole_number(record["value"], _number(record["value"]))
+    return _decoded_struct(record, value, _blank(payload))
 
 
 def _object_shaped(text: Column) -> Column:
@@ -103,37 +107,33 @@ def _mark(payload: Column) -> Column:
 
 def _parsed(payload: Column) -> Column:
     """The payload's fields and the marker, as an array of two structs if the payload is one object."""
-    kept = F.when(F.regexp_like(payload, F.lit(r"[0-9][.eE]|-0")), F.regexp_replace(payload, _NUMBER_FIELD, '$1"$2"')).otherwise(payload)
+    kept = F.when(F.regexp_like(payload, F.lit(r":\s*+(?:-0|-?+[0-9]++[.eE])")), F.regexp_replace(payload, _NUMBER_FIELD, '$1"$2"')).otherwise(payload)
     return F.from_json(F.concat(F.lit("["), kept, F.lit(f',{{"{_END}":"'), _mark(payload), F.lit('"}]')), _RAW_ARRAY, JSON_OPTIONS)
 
 
-def _decoded_struct(elements: Column, mark: Column, blank: Column, shaped: Column) -> Column:
-    parsed = F.get(elements, F.lit(0))
-    whole = (F.size(elements) == 2) & F.get(elements, F.lit(1))[_END].eqNullSafe(mark)
-    malformed = parsed.isNull() | ~F.coalesce(whole, F.lit(False)) | ~shaped
-    value_ok, value = _valid_int(parsed["value"])
-    bad_value = parsed["value"].isNotNull() & ~value_ok
+def _record(elements: Column, mark: Column, shaped: Column) -> Column:
+    """The parsed fields of a payload that is exactly one object; else null."""
+    whole = (F.size(elements) == 2) & F.get(elements, F.lit(1))[_END].eqNullSafe(mark) & shaped
+    return F.when(whole, F.get(elements, F.lit(0)))
+
+
+def _decoded_struct(record: Column, value: Column, blank: Column) -> Column:
     status = (
         F.when(blank, "empty_payload")
-        .when(malformed, "malformed_json")
-        .when(bad_value, "bad_value")
-        .when(parsed["securityType"].isNull(), "missing_type")
-        .when(parsed["id"].isNull(), "missing_id")
+        .when(record.isNull(), "malformed_json")
+        .when(record["value"].isNotNull() & value.isNull(), "bad_value")
+        .when(record["securityType"].isNull(), "missing_type")
+        .when(record["id"].isNull(), "missing_id")
         .otherwise("ok")
     )
-    usable = ~blank & ~malformed
-
-    def field(name: str) -> Column:
-        return F.when(usable, parsed[name])
-
     return F.struct(
         status.alias("status"),
-        field("id").alias("id"),
-        field("cusip").alias("cusip"),
-        field("isin").alias("isin"),
-        field("securityType").alias("security_type"),
-        F.when(usable, value).alias("value"),
-        field("currency").alias("currency"),
+        record["id"].alias("id"),
+        record["cusip"].alias("cusip"),
+        record["isin"].alias("isin"),
+        record["securityType"].alias("security_type"),
+        value.alias("value"),
+        record["currency"].alias("currency"),
     )
 
 
@@ -143,21 +143,26 @@ DECODED_FIELDS = ("status", "id", "cusip", "isin", "security_type", "value", "cu
 def decode_columns(df: DataFrame, payload: str) -> DataFrame:
     """Add the decoded status and record fields of text column ``payload``.
 
-    The JSON parser runs once per row. It is projected on its own, and the
-    decoded fields leave through a generator (``inline`` of a one-element
-    array): the optimizer pushes filters on generated columns no further down,
-    so a later filter such as routing on ``security_type`` is evaluated on the
-    decoded column instead of being rewritten into copies of the parser call.
+    The JSON parser runs once per row. It is projected on its own, and so is
+    each later step that others use more than once: written out in one expression,
+    they would be computed anew at every mention. The decoded fields leave through
+    a generator (``inline`` of a one-element array): the optimizer pushes filters
+    on generated columns no further down, so a later filter such as routing on
+    ``security_type`` is evaluated on the decoded column instead of being rewritten
+    into copies of the parser call.
     """
-    src = F.col(payload)
-    staged = df.withColumns({
+    src, record = F.col(payload), F.col("_dec_record")
+    parsed = df.withColumns({
         "_dec_json": _parsed(src),
         "_dec_mark": _mark(src),
         "_dec_blank": _blank(src),
         "_dec_shaped": _object_shaped(src),
     })
-    rec = _decoded_struct(F.col("_dec_json"), F.col("_dec_mark"), F.col("_dec_blank"), F.col("_dec_shaped"))
-    return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(rec)))
+    checked = parsed.withColumn("_dec_record", _record(F.col("_dec_json"), F.col("_dec_mark"), F.col("_dec_shaped")))
+    numbered = checked.withColumn("_dec_number", _number(record["value"]))
+    valued = numbered.withColumn("_dec_value", _whole_number(record["value"], F.col("_dec_number")))
+    decoded = _decoded_struct(record, F.col("_dec_value"), F.col("_dec_blank"))
+    return valued.select(*[F.col(c) for c in df.columns], F.inline(F.array(decoded)))
 
 
 def payload_fields(payload: Column) -> Column:

@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from streamdex.functions.payload import decode_security
+from streamdex.functions.payload import decode_columns, decode_security
 from streamdex.operators.messages import decode_payloads, distinct_messages
 from tests.plain_decoder import decode
 
@@ -78,3 +78,9 @@ def test_decode_matches_plain_decoder_on_tables(spark, request, folder):
                 continue
             assert g[f] == ref[f], (f, text)
     assert len(seen) == len(got)
+
+
+def test_each_step_of_decoding_stands_once_in_the_plan(spark):
+    rows = decode_columns(spark.createDataFrame([("{}",)], "source string"), "source").where("security_type = 'corp'")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == plan.count("try_cast(") == 1
