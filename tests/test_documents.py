@@ -104,3 +104,10 @@ def test_merge_laws_and_get_documents(spark, sf001):
     assert all(r.index_name is None and r.version is None and r.source is None for r in missing)
     requests = spark.read.parquet(sf001 + "/search_requests.parquet").where("kind = 'get'")
     assert got.select("request_id").distinct().count() == requests.count()
+
+
+def test_ranking_goes_through_the_rows_once(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "k string, pos int")
+    for ranked in (rank_within(df, ["k"], ["pos"]), running_max_before(df, ["k"], ["pos"], "pos", "m")):
+        # One window over the rows, one over what the range partitions hold of each group.
+        assert ranked._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
