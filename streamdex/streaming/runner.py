@@ -8,6 +8,8 @@ run again.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,6 +24,19 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None = "5 seconds", *,
     return writer
 
 
+@contextmanager
+def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the queries started inside; each keeps those it was started with."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, *, mode: str = "append", name: str | None = None,
           trigger: str | None = "5 seconds", available_now: bool = False) -> StreamingQuery:
     w = with_trigger(writer, trigger, available_now=available_now).outputMode(mode).option(
