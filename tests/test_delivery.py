@@ -3,6 +3,8 @@
 import io
 import json
 import os
+import subprocess
+import sys
 import urllib.error
 import urllib.request
 
@@ -33,6 +35,24 @@ def test_console_keeps_exactly_what_it_prints(spark, tmp_path, capsys):
         assert sorted(lines[1:]) == sorted(r[0] for r in printer.printed(spark).collect())
 
 
+def test_tasks_print_a_large_batch():
+    program = """
+from pyspark.sql import SparkSession
+from streamdex.streaming.loaders import ConsolePrinter
+
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false").getOrCreate()
+spark.sparkContext.setLogLevel("OFF")
+value = "CAST(concat('payload ', id, repeat('.', 400)) AS BINARY) AS value"
+batch = spark.range(3000).selectExpr("CAST(NULL AS BINARY) AS key", value, "'t' AS topic", "0 AS partition", "id AS offset", "now() AS timestamp")
+ConsolePrinter()(batch, 0)
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    run = subprocess.run([sys.executable, "-c", program], capture_output=True, text=True, cwd=root, check=True)
+    assert run.stdout.splitlines() == ["batch 0"]
+    printed = [line for line in run.stderr.splitlines() if line.startswith("payload ")]
+    assert sorted(printed) == sorted(f"payload {i}" + "." * 400 for i in range(3000))
+
+
 def test_refused_requests_are_tried_again(monkeypatch):
     answers = [503, 429, OSError("no route"), 200]
     sent = []
