@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamdex.operators.documents import DOC_KEY
+from streamdex.operators.documents import DEFAULT_ORDER, DOC_KEY
 from streamdex.operators.monitoring import utc_day
-from streamdex.operators.sequence import running_max_before
+from streamdex.operators.sequence import running_count
 
 COMPARED = ("cusip", "isin", "value", "currency")
 
@@ -38,20 +40,23 @@ def daily_totals(versions: DataFrame) -> DataFrame:
         F.explode(F.sequence("day", "until")).alias("day"), *group, "documents", F.when(F.col("valued") > 0, F.col("value")).alias("total_value"))
 
 
-def reconcile_records(records: DataFrame, versions: DataFrame) -> DataFrame:
+def reconcile_records(records: DataFrame, accepted: DataFrame, order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Each file record beside the version its document had at the file's time, with the fields that differ.
 
     ``records`` has file_name, line_number, modified_at, the document key and the
-    record fields. The version is looked up by a running maximum over versions and
-    records in the order of time, so a document with very many of both is spread
-    over tasks.
+    record fields; ``accepted`` has one row per routed message. A document's version
+    is the number of its messages so far. They are counted over messages and records
+    in one order of time, so a document with very many of both is spread over tasks.
     """
-    place = ["file_name", "line_number"]
-    events = records.select(*DOC_KEY, F.col("modified_at").alias("at"), *place, F.lit(None).cast("long").alias("version")).unionByName(
-        versions.select(*DOC_KEY, F.col("timestamp").alias("at"), "version"), allowMissingColumns=True)
-    order = ["at", F.col("file_name").asc_nulls_first(), "line_number", "version"]
-    dated = running_max_before(events, list(DOC_KEY), order, value="version", out="current").where(F.col("file_name").isNotNull())
-    held = versions.select(*DOC_KEY, F.col("version").alias("current"), F.struct(*COMPARED).alias("held"))
-    found = records.join(dated.select(*place, "current"), place).join(held, [*DOC_KEY, "current"], "left")
+    place, (time, *position) = ["file_name", "line_number"], order
+    written = accepted.select(*DOC_KEY, F.col(time).alias("at"), *position, *COMPARED)
+    landed = records.dropna(subset=place).select(*DOC_KEY, F.col("modified_at").alias("at"), *place, *COMPARED)
+    # Messages have no file name, so they come before the records of the same time.
+    events = landed.unionByName(written, allowMissingColumns=True)
+    is_message = F.col("file_name").isNull()
+    counted = running_count(events, DOC_KEY, ["at", F.col("file_name").asc_nulls_first(), "line_number", *position], is_message, out="version")
+    held = counted.where(is_message).select(*DOC_KEY, "version", F.struct(*COMPARED).alias("held"))
+    found = counted.where(~is_message).join(held, [*DOC_KEY, "version"], "left")
     differing = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"held.{c}")), F.lit(c)) for c in COMPARED)))
-    return found.select(*place, *DOC_KEY, F.col("current").alias("version"), F.when(F.col("current").isNotNull(), differing).alias("differing_fields"))
+    known = F.col("version") > 0
+    return found.select(*place, *DOC_KEY, F.when(known, F.col("version")).alias("version"), F.when(known, differing).alias("differing_fields"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from streamdex.operators.documents import current_documents, write_results
 from streamdex.operators.messages import decode_payloads, distinct_messages
 from streamdex.operators.routing import reject_report, route_messages
-from streamdex.operators.sequence import rank_within, running_max_before
+from streamdex.operators.sequence import rank_within, running_count, running_max_before
 from streamdex.schemas import ENVELOPE_SCHEMA
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -76,6 +76,14 @@ def test_rank_within_matches_brute_force(spark):
     assert all(glob[r[1]] == i + 1 for i, r in enumerate(order))
 
 
+def test_running_count_matches_brute_force(spark):
+    rows = [("hot" if i % 4 else f"k{i % 3}", i, i % 5 == 0) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, pos int, hit boolean").repartition(6)
+    out = running_count(df, ["k"], ["pos"], F.col("hit"), "n", num_partitions=12).collect()
+    assert {(r.k, r.pos): r.n for r in out} == {(k, p): sum(h for k2, q, h in rows if k2 == k and q <= p) for k, p, _ in rows}
+    assert len(out) == len(rows)
+
+
 def test_running_max_before_matches_brute_force(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice(["p0", "p0", "p0", "p1", None]), i, rnd.randint(0, 1000)) for i in range(2000)]

@@ -7,6 +7,7 @@ import re
 import duckdb
 from pyspark.sql import functions as F
 
+from streamdex.operators.history_reports import reconcile_records
 from streamdex.operators.postings import analyze_fields
 from streamdex.plans import indexes, ingest, reports, searches
 from tests.plain_decoder import decode
@@ -98,3 +99,16 @@ def test_file_records_meet_the_version_of_their_time(spark, odd):
             want[r.file_name, r.line_number] = (index_name, record["id"], held and held.version, fields)
     rows = reports.file_feed_reconciliation_job(spark, odd).collect()
     assert {tuple(r)[:2]: tuple(r)[2:] for r in rows} == want and len(rows) == len(want)
+
+
+def test_records_are_compared_with_unnumbered_messages(spark):
+    at = lambda minute: datetime.datetime(2026, 3, 2, 0, minute)
+    fields = "index_name string, doc_id string, cusip string, isin string, value int, currency string"
+    messages = spark.createDataFrame([
+        ("corp", "a", "c", "i", 1, "USD", at(2), 0, 7), ("corp", "a", "c", "i", 2, "USD", at(2), 1, 3), ("corp", "a", "c", "i", 3, None, at(4), 0, 8),
+    ], f"{fields}, timestamp timestamp, partition int, offset long")
+    records = spark.createDataFrame([
+        ("corp", "a", "c", "i", 2, "USD", "/f", line, at(minute)) for line, minute in ((1, 1), (2, 2), (3, 4))
+    ] + [("corp", "b", "c", "i", 2, "USD", "/f", 4, at(9))], f"{fields}, file_name string, line_number long, modified_at timestamp")
+    found = {r.line_number: (r.version, r.differing_fields) for r in reconcile_records(records, messages).collect()}
+    assert found == {1: (None, None), 2: (2, []), 3: (3, ["value", "currency"]), 4: (None, None)}
